@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         directory = spark.conf.get("spark.checkpoint.dir", None)
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
+    if not directory and spark.sparkContext.master.startswith("local"):
+        # A single-machine session without a configured folder keeps its work in a private one.
+        directory = tempfile.mkdtemp(prefix="tapline-")
+        spark.sparkContext.setCheckpointDir(directory)
+        directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set: tables written by a load need a shared folder"
+            "spark.checkpoint.dir is not set: tables written by a load need a folder shared by the cluster"
         )
     return directory.rstrip("/")
 
