@@ -78,6 +78,39 @@ def _directive_group(fmt: Column, directive: str) -> Column:
     return F.when(F.instr(fmt, directive) > 0, index)
 
 
+# Directives of a time layout and the names of their group-index columns, in order.
+LAYOUT_DIRECTIVES = {"%Y": "g_year", "%m": "g_month", "%d": "g_day", "%H": "g_hour", "%M": "g_minute", "%S": "g_second"}
+
+
+def time_layout(fmt: Column | str) -> dict[str, Column]:
+    """The regex of a strftime format and the group index of each directive, as columns.
+
+    Computed once per format (for example once per file spec) and passed to parse_with_layout.
+    """
+    f = _col(fmt)
+    layout = {"time_regex": strftime_regex(f)}
+    for directive, name in LAYOUT_DIRECTIVES.items():
+        layout[name] = _directive_group(f, directive)
+    return layout
+
+
+def parse_with_layout(text: Column | str, regex: Column, groups: list[Column]) -> Column:
+    """Parse text with a precomputed layout (regex and group indices of Y, m, d, H, M, S)."""
+    t = _col(text)
+    digits = F.regexp_extract_all(t, F.lit(r"(\d+)"), 1)
+
+    def part(group: Column, default: int | None) -> Column:
+        value = F.try_element_at(digits, group).try_cast("int")
+        return value if default is None else F.coalesce(value, F.lit(default))
+
+    year, month, day = (part(g, None) for g in groups[:3])
+    hour, minute, second = (part(g, 0) for g in groups[3:])
+    fits = F.coalesce(F.regexp_like(t, regex), F.lit(False))
+    in_range = (hour < 24) & (minute < 60) & (second < 60)
+    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    return F.when(fits & in_range, stamp)
+
+
 def parse_wallclock(text: Column | str, fmt: Column | str) -> Column:
     """Parse text with a per-row strftime format into TIMESTAMP_NTZ; NULL when it doesn't fit.
 

@@ -47,8 +47,18 @@ def _expanding_title_column() -> Column:
     return F.create_map(*[F.lit(x) for pair in sorted(table.items()) for x in pair])
 
 
+def _letters_and_spaces() -> str:
+    """Regex of texts made of cased letters and spaces only, none of which expands when title-cased."""
+    expanding = "".join(sorted(_expanding_title_map()))
+    return f"^(?:(?![{expanding}])[{_CASED}]| )*$"
+
+
 def title_case(col: Column | str) -> Column:
-    """Title-case a string column like Python's str.title; NULL stays NULL."""
+    """Title-case a string column like Python's str.title; NULL stays NULL.
+
+    Text of letters and spaces only takes a fast path: there Spark's initcap, which starts a word
+    after each space, gives the same result.
+    """
     c = F.col(col) if isinstance(col, str) else col
     runs = F.regexp_extract_all(c, F.lit(CASED_RUNS), 0)
     special = _expanding_title_column()
@@ -58,7 +68,8 @@ def title_case(col: Column | str) -> Column:
         head = F.coalesce(F.try_element_at(special, first), F.initcap(first))
         return F.when(run.rlike(STARTS_CASED), F.concat(head, F.lower(F.substring(run, 2, 1 << 30)))).otherwise(run)
 
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(F.transform(runs, cap), ""))
+    general = F.array_join(F.transform(runs, cap), "")
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(c.rlike(_letters_and_spaces()), F.initcap(c)).otherwise(general)
 
 
 def is_missing(col: Column | str, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:

@@ -117,7 +117,9 @@ def _best_within(queries: DataFrame, targets: DataFrame, query: str, target: str
     t_b = targets.select("*", F.explode(F.sequence(
         F.floor((F.col("_tl") - band) / width).cast("int"),
         F.floor((F.col("_tl") + band) / width).cast("int"))).alias("_bucket"))
-    q_b = queries.withColumn("_bucket", F.floor(F.col("_ql") / width).cast("int"))
+    # Few long queries can cost most of the comparisons; spread them over the cluster's cores.
+    spread_to = queries.sparkSession.sparkContext.defaultParallelism
+    q_b = queries.repartition(spread_to).withColumn("_bucket", F.floor(F.col("_ql") / width).cast("int"))
     pairs = (
         q_b.join(t_b, "_bucket")
         .where(F.abs(F.col("_ql") - F.col("_tl")) <= band)

@@ -10,6 +10,8 @@ are ranked.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,29 +28,34 @@ def uniform_hash(seed: int, columns: list[str]) -> Column:
     return h.bitwiseAND(F.lit(_MASK)).cast("double") / float(1 << 52)
 
 
-def sample_per_group(df: DataFrame, group: list[str], sizes: DataFrame, seed: int = 0,
-                     size_col: str = "k") -> DataFrame:
-    """Keep exactly sizes[size_col] rows of each group (every row when the group is smaller)."""
+def sample_per_group(df: DataFrame, group: list[str], size: Callable[[Column], Column], seed: int = 0) -> DataFrame:
+    """Keep exactly size(n) rows of each group of n rows (every row when size(n) >= n).
+
+    The input is read twice: once to count rows per (group, bucket), once to select.
+    """
     cols = df.columns
     u = df.withColumn("_u", uniform_hash(seed, cols)).withColumn(
         "_b", F.floor(F.col("_u") * BUCKETS).cast("long"))
     per_bucket = u.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_bucket.withColumn("_cum", F.sum("_c").over(running)).join(sizes.select(*group, size_col), group)
+    whole = Window.partitionBy(*group)
+    cum = per_bucket.select(
+        *group, "_b", "_c", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(whole).alias("_n"),
+    ).withColumn("_k", size(F.col("_n")))
     # The boundary bucket is the first whose running count reaches k; _before rows precede it.
-    boundary = (
-        cum.where(F.col("_cum") >= F.col(size_col))
-        .groupBy(*group)
-        .agg(F.min(F.struct("_b", (F.col("_cum") - F.col("_c")).alias("_before"))).alias("_m"))
-        .select(*group, F.col("_m._b").alias("_boundary"), F.col("_m._before").alias("_before"))
+    bounds = (
+        cum.groupBy(*group)
+        .agg(F.first("_k").alias("_k"),
+             F.min(F.when(F.col("_cum") >= F.col("_k"), F.struct("_b", (F.col("_cum") - F.col("_c")).alias("_before"))))
+             .alias("_m"))
+        .select(*group, "_k", F.col("_m._b").alias("_boundary"), F.col("_m._before").alias("_before"))
     )
-    bounds = sizes.select(*group, size_col).join(boundary, group, "left")
     tagged = u.join(broadcast_if_small(bounds), group)
     below = tagged.where(F.col("_boundary").isNull() | (F.col("_b") < F.col("_boundary")))
     edge_order = Window.partitionBy(*group, "_b").orderBy("_u", *cols)
     edge = (
         tagged.where(F.col("_b") == F.col("_boundary"))
         .withColumn("_r", F.row_number().over(edge_order))
-        .where(F.col("_r") <= F.col(size_col) - F.col("_before"))
+        .where(F.col("_r") <= F.col("_k") - F.col("_before"))
     )
     return below.select(*cols).unionByName(edge.select(*cols))

@@ -79,7 +79,7 @@ def segments(sales: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    feats = bar_features(sales).withColumn("vec", array_to_vector("features"))
+    feats = bar_features(sales).withColumn("vec", array_to_vector("features")).checkpoint()
     bars = feats.count()
     model = KMeans(k=max(1, min(k, bars)), seed=seed, featuresCol="vec", predictionCol="segment").fit(feats)
     clustered = model.transform(feats)

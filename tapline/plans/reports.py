@@ -142,10 +142,10 @@ def heavy_hitters(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
 def stratified_sample(sales: DataFrame, one_in: int = 100, seed: int = 42) -> DataFrame:
     """Exactly max(1, round(n / one_in)) random rows of each location, halves rounded up."""
-    k = F.floor((F.col("n") + one_in // 2) / one_in)
-    sizes = sales.groupBy("location").agg(F.count(F.lit(1)).alias("n")).select(
-        "location", F.greatest(F.lit(1), k).cast("long").alias("k"))
-    return sample_per_group(sales, ["location"], sizes, seed=seed).select("time", "drink", "amount", "location")
+    def size(n):
+        return F.greatest(F.lit(1), F.floor((n + one_in // 2) / one_in)).cast("long")
+
+    return sample_per_group(sales, ["location"], size, seed=seed).select("time", "drink", "amount", "location")
 
 
 def first_sold(sales: DataFrame) -> DataFrame:

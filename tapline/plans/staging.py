@@ -7,6 +7,7 @@ table to a fresh folder under the checkpoint folder and return the stage read ba
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +63,15 @@ def ingest_till_files(spark: SparkSession, data_dir: str, strict: bool = False)
     Writes the reject table beside the stage. In strict mode any failing line stops the job
     before the stage is written. Returns the staged sales.
     """
-    records = till_records(spark, data_dir)
-    work = new_work_dir(spark, "till")
-    rejects = till_rejects(records)
-    write_table(rejects, f"{work}/sales_rejects")
-    if strict:
-        raise_if_failures(spark.read.parquet(f"{work}/sales_rejects"), ["location", "reason"], "till files")
-    return stage_overwrite(till.till_sales(records), f"{work}/tmp_transactions")
+    records = till_records(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        work = new_work_dir(spark, "till")
+        write_table(till_rejects(records), f"{work}/sales_rejects")
+        if strict:
+            raise_if_failures(spark.read.parquet(f"{work}/sales_rejects"), ["location", "reason"], "till files")
+        return stage_overwrite(till.till_sales(records), f"{work}/tmp_transactions")
+    finally:
+        records.unpersist()
 
 
 def ingest_pos_batches(spark: SparkSession, data_dir: str) -> DataFrame:

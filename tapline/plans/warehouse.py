@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,16 +135,20 @@ def load_fact_from(sales: DataFrame, root: str) -> LoadResult:
     """
     spark = sales.sparkSession
     bars, cocktails = read_report(spark, root, "bars"), read_report(spark, root, "cocktails")
-    report = match_report(sales, bars, cocktails).first().asDict()
-    log.info("Fact load: %s", report)
-    rows = fact_rows(sales, bars, cocktails)
-    months = [r[0] for r in rows.select("month").distinct().collect()]
-    return insert_if_absent(
-        rows, root, "fact_transactions", ["bar_id", "cocktail_id", "date"],
-        order_by=["bar_id", "cocktail_id", "date", "amount"],
-        target_filter=F.col("month").isin(months),
-        not_null=["bar_id", "cocktail_id", "date", "amount"],
-    )
+    batch = sales.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = match_report(batch, bars, cocktails).first().asDict()
+        log.info("Fact load: %s", report)
+        rows = fact_rows(batch, bars, cocktails)
+        months = [r[0] for r in rows.select("month").distinct().collect()]
+        return insert_if_absent(
+            rows, root, "fact_transactions", ["bar_id", "cocktail_id", "date"],
+            order_by=["bar_id", "cocktail_id", "date", "amount"],
+            target_filter=F.col("month").isin(months),
+            not_null=["bar_id", "cocktail_id", "date", "amount"],
+        )
+    finally:
+        batch.unpersist()
 
 
 def fact_with_names(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapline.functions.parse import parse_decimal, parse_wallclock, split_fields, strip_line_end
+from tapline.functions.parse import (
+    LAYOUT_DIRECTIVES, parse_decimal, parse_with_layout, split_fields, strip_line_end, time_layout,
+)
 from tapline.functions.text import null_if_missing, title_case
 from tapline.operators.columns import compute_once
 from tapline.session import broadcast_if_small, spread
@@ -66,8 +68,10 @@ def file_layouts(feed_files: DataFrame, till_lines: DataFrame) -> DataFrame:
     )
     with_header = specs.join(header_lines, "file_id", "left")
     hh, hdr = F.col("has_header"), F.col("header")
+    layout = time_layout(F.col("time_format"))
     return with_header.select(
         "file_id", "sep", "has_header", "time_format", "file_received_at",
+        *[c.alias(n) for n, c in layout.items()],
         F.col("location").alias("raw_location"),
         title_case("location").alias("location"),
         _position(hh, hdr, F.col("time_column")).alias("time_pos"),
@@ -96,7 +100,8 @@ def till_records(till_lines: DataFrame, feed_files: DataFrame, max_broadcast_fil
     is_header = F.col("has_header") & (F.col("line_no") == 1)
     fields = split_fields(F.col("text"), F.col("sep"))
     base = ["line_id", "file_id", "line_no", "line", "received_at", "location"]
-    split = compute_once(lines, base + ["time_format", "time_pos", "drink_pos", "amount_pos"], {
+    layout_cols = ["time_regex", *LAYOUT_DIRECTIVES.values()]
+    split = compute_once(lines, base + layout_cols + ["time_pos", "drink_pos", "amount_pos"], {
         "is_data": ~is_header & (F.col("text") != ""),
         "fields": fields,
     })
@@ -106,14 +111,14 @@ def till_records(till_lines: DataFrame, feed_files: DataFrame, max_broadcast_fil
         & F.col("drink_pos").isNotNull()
         & F.col("amount_pos").isNotNull()
     )
-    texts = compute_once(split, base + ["is_data", "time_format"], {
+    texts = compute_once(split, base + ["is_data"] + layout_cols, {
         "shape_ok": F.coalesce(shape_ok, F.lit(False)),
         "time_text": null_if_missing(_field(F.col("fields"), F.col("time_pos"))),
         "raw_drink": null_if_missing(_field(F.col("fields"), F.col("drink_pos"))),
         "amount_text": null_if_missing(_field(F.col("fields"), F.col("amount_pos"))),
     })
     checked = compute_once(texts, base + ["is_data", "shape_ok", "time_text", "raw_drink", "amount_text"], {
-        "time": parse_wallclock(F.col("time_text"), F.col("time_format")),
+        "time": parse_with_layout(F.col("time_text"), F.col("time_regex"), [F.col(c) for c in layout_cols[1:]]),
         "amount": parse_decimal(F.col("amount_text")),
         "drink": title_case(F.col("raw_drink")),
     })
