@@ -23,7 +23,7 @@ def responses(spark, rows):
 
 
 def test_api_extractor_case(spark):
-    # The three records of the reference's own API test: rename strGlass to glass and title-case.
+    # Three glass records: rename strGlass to glass and title-case across a hyphen.
     r = responses(spark, [("list_glasses", None, 200, glass_list(["Cocktail glass", "old-fashioned Glass", "Whiskey glass"]))])
     assert [x.glass for x in staging.glass_stage_of(r).orderBy("glass").collect()] == [
         "Cocktail Glass", "Old-Fashioned Glass", "Whiskey Glass"]
