@@ -15,6 +15,16 @@ def _sales(select: str) -> str:
     return (_SQL / "conformed_sales.sql").read_text() + "\n" + select
 
 
+def _menu(select: str) -> str:
+    return (_SQL / "menu_and_stock.sql").read_text() + "\n" + select
+
+
+def _both(select: str) -> str:
+    """Sales and menu/stock CTEs together (the second file's WITH becomes a continuation)."""
+    menu = (_SQL / "menu_and_stock.sql").read_text().split("WITH", 1)[1]
+    return (_SQL / "conformed_sales.sql").read_text().rstrip() + ",\n" + menu + "\n" + select
+
+
 INGEST_TILL_FILES_SQL = _sales("SELECT time, drink, amount, location FROM till_sales")
 INGEST_POS_BATCHES_SQL = _sales("SELECT time, drink, amount, location FROM api_sales")
 SALES_REJECTS_SQL = _sales(
@@ -73,3 +83,57 @@ f AS (SELECT bar, body, arg_min(batch_id, (received_at, batch_id)) AS original_b
              min(received_at) AS first_at FROM b GROUP BY bar, body)
 SELECT b.batch_id, f.original_batch_id, date_diff('second', f.first_at, b.received_at) AS delay_seconds
 FROM b JOIN f USING (bar, body) WHERE b.batch_id <> f.original_batch_id"""
+
+STAGE_GLASSES_SQL = _menu("SELECT glass FROM glass_stage")
+STAGE_MENU_SQL = _menu("SELECT glass, drink FROM menu_stage")
+STAGE_STOCK_SQL = _menu("SELECT glass_type, stock, bar, counted_at FROM stock_stage")
+LOAD_BARS_SQL = _menu("SELECT id, bar FROM bars")
+LOAD_GLASSES_SQL = _menu("SELECT id, glass FROM glasses")
+LOAD_COCKTAILS_SQL = _menu("SELECT id, glass_id, drink FROM cocktails")
+MENU_RESPONSE_ERRORS_SQL = _menu(
+    "SELECT response_id, endpoint, request_key, fetched_at, status, reason FROM resp WHERE reason IS NOT NULL")
+STOCK_VALIDATION_REPORT_SQL = _menu("""
+SELECT bar, column_name, check_name, count(*) AS failures FROM (
+  SELECT bar, 'glass_type' AS column_name, 'not_null' AS check_name FROM stock_records WHERE glass_missing
+  UNION ALL SELECT bar, 'bar', 'not_null' FROM stock_records WHERE bar_missing
+  UNION ALL SELECT bar, 'stock', 'not_null' FROM stock_records WHERE stock_missing
+  UNION ALL SELECT bar, 'stock', 'type' FROM stock_records WHERE stock_bad
+  UNION ALL SELECT bar, 'stock', 'gt_-1' FROM stock_records WHERE stock IS NOT NULL AND stock <= -1)
+GROUP BY ALL""")
+STOCK_CHANGES_SQL = _menu("""
+SELECT bar, glass_type, counted_at, stock, prev_counted_at, prev_stock, stock - prev_stock AS change FROM (
+  SELECT bar, glass_type, counted_at, stock,
+         lag(counted_at) OVER w AS prev_counted_at, lag(stock) OVER w AS prev_stock
+  FROM (SELECT bar, glass_type, counted_at, max(stock) AS stock FROM stock_stage GROUP BY ALL)
+  WINDOW w AS (PARTITION BY bar, glass_type ORDER BY counted_at))
+WHERE prev_counted_at IS NOT NULL""")
+STOCK_HISTORY_SCD2_SQL = _menu("""
+SELECT bar, glass_type, stock, counted_at AS valid_from,
+       lead(counted_at) OVER (PARTITION BY bar, glass_type ORDER BY counted_at) AS valid_to,
+       lead(counted_at) OVER (PARTITION BY bar, glass_type ORDER BY counted_at) IS NULL AS is_current
+FROM (
+  SELECT *, lag(stock) OVER (PARTITION BY bar, glass_type ORDER BY counted_at) AS prev
+  FROM (SELECT bar, glass_type, counted_at, max(stock) AS stock FROM stock_stage GROUP BY ALL))
+WHERE prev IS NULL OR prev <> stock""")
+UNMATCHED_SALES_SQL = _both("""
+SELECT location, drink, reason, count(*) AS sales, sum(amount) AS amount FROM (
+  SELECT location, drink, amount,
+         CASE WHEN location NOT IN (SELECT bar FROM bars) THEN 'unknown_bar'
+              WHEN drink NOT IN (SELECT drink FROM cocktails) THEN 'unlisted_drink' END AS reason
+  FROM sales) WHERE reason IS NOT NULL GROUP BY ALL""")
+AMBIGUOUS_DRINKS_SQL = _both("""
+SELECT c.drink, count(*)::INT AS glass_count, list_sort(list(g.glass)) AS glasses,
+       (SELECT count(*) FROM sales s WHERE s.drink = c.drink) AS sales
+FROM cocktails c JOIN glasses g ON g.id = c.glass_id GROUP BY c.drink HAVING count(*) >= 2""")
+REVENUE_BY_GLASS_SQL = _both("""
+SELECT g.glass, count(*) AS sales, sum(s.amount::DECIMAL(18,2)) AS revenue,
+       count(DISTINCT s.location) AS bars, count(DISTINCT s.drink) AS drinks
+FROM sales s JOIN bars b ON b.bar = s.location JOIN cocktails c ON c.drink = s.drink
+JOIN glasses g ON g.id = c.glass_id GROUP BY g.glass""")
+BAR_MENU_COVERAGE_SQL = _both("""
+SELECT location, (SELECT count(DISTINCT drink) FROM cocktails) AS menu_drinks,
+       count(DISTINCT drink) FILTER (WHERE drink IN (SELECT drink FROM cocktails)) AS sold_menu_drinks,
+       count(DISTINCT drink) FILTER (WHERE drink IN (SELECT drink FROM cocktails))
+         / (SELECT count(DISTINCT drink) FROM cocktails) AS coverage,
+       count(*) FILTER (WHERE drink NOT IN (SELECT drink FROM cocktails)) AS unlisted_sales
+FROM sales GROUP BY location""")
