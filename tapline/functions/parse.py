@@ -56,9 +56,11 @@ def split_fields(line: Column | str, sep: Column | str) -> Column:
     are split on every tab.
     """
     ln, sp = _col(line), _col(sep)
-    comma = F.transform(
+    quoted = F.transform(
         F.split(F.regexp_replace(ln, _COMMA_OUTSIDE_QUOTES, _FIELD_BREAK), _FIELD_BREAK, -1), unquote
     )
+    # Most lines hold no quote at all; those are cut at every comma without a regex.
+    comma = F.when(F.instr(ln, '"') == 0, F.split(ln, ",", -1)).otherwise(quoted)
     tab = F.split(ln, "\t", -1)
     return F.when(sp == ",", comma).when(sp.isin("\t", "\\t"), tab)
 

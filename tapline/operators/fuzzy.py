@@ -7,7 +7,8 @@ Two operators:
   differ by one substitution share the same (deleted position, remainder) key, and a name one
   character longer than another yields the other by one deletion. Each key group is linked as a
   star to its smallest name, so the edges grow with the total length of the names, not with the
-  square of any group. Components are found by iterated minimum-label propagation.
+  square of any group. Components are found by iterated minimum-label propagation over integer
+  name ids.
 
 * :func:`nearest_by_edit_distance` finds, for each query name, the target at the smallest edit
   distance. A target within distance b has a length within b of the query, so targets are
@@ -21,30 +22,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapline.operators.keys import assign_ids
 from tapline.session import broadcast_if_small
 
 MAX_PROPAGATION_ROUNDS = 200
 
 
-def _deletions(df: DataFrame, name: str) -> DataFrame:
-    """Every (name, pos, variant) where variant is name with the character at pos removed."""
+def _deletion_keys(ids: DataFrame, name: str) -> DataFrame:
+    """Every (nid, len, pos, vkey): vkey hashes the name with the character at pos removed.
+
+    Only the 64-bit hash leaves the task, so long names do not multiply the shuffled bytes.
+    """
     n = F.length(name)
     positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    return df.select(name, F.explode(positions).alias("pos")).select(
-        name, "pos",
-        F.concat(F.substring(name, 1, F.col("pos") - 1), F.substring(name, F.col("pos") + 1, 1 << 30)).alias("variant"),
-    )
+    exploded = ids.select("nid", name, n.alias("len"), F.explode(positions).alias("pos"))
+    variant = F.concat(F.substring(name, 1, F.col("pos") - 1), F.substring(name, F.col("pos") + 1, 1 << 30))
+    return exploded.select("nid", "len", "pos", F.xxhash64(variant).alias("vkey"))
 
 
-def one_edit_edges(names: DataFrame, name: str = "name") -> DataFrame:
-    """Undirected edges (a, b) that connect every pair of names at edit distance 1 (as components)."""
-    dels = _deletions(names.select(name).distinct(), name)
-    star = dels.groupBy("pos", "variant").agg(F.min(name).alias("hub"))
-    substitutions = dels.join(star, ["pos", "variant"]).where(F.col(name) != F.col("hub")).select(
-        F.col(name).alias("a"), F.col("hub").alias("b"))
-    indels = dels.join(names.select(F.col(name).alias("variant")).distinct(), "variant").select(
-        F.col(name).alias("a"), F.col("variant").alias("b"))
-    return substitutions.unionByName(indels).distinct()
+def one_edit_edges(ids: DataFrame, name: str = "name") -> DataFrame:
+    """Edges (a, b) of name ids that connect every pair of names at edit distance 1 (as components).
+
+    Candidates share a deletion key: equal-length names with the same (position, remainder) are
+    one substitution apart and are linked as a star to the group's smallest id; a name whose
+    remainder equals a shorter name is one deletion from it. Every candidate edge is confirmed
+    with the exact edit distance, so a hash collision cannot add a link.
+    """
+    keys = _deletion_keys(ids, name)
+    star = keys.groupBy("len", "pos", "vkey").agg(F.min("nid").alias("hub"))
+    substitutions = keys.join(star, ["len", "pos", "vkey"]).where(F.col("nid") != F.col("hub")).select(
+        F.col("nid").alias("a"), F.col("hub").alias("b"))
+    whole = ids.select(F.col("nid").alias("b"), (F.length(name) + 1).alias("len"), F.xxhash64(name).alias("vkey"))
+    indels = keys.join(whole, ["len", "vkey"]).select(F.col("nid").alias("a"), "b")
+    candidates = substitutions.unionByName(indels).distinct()
+    named = ids.select("nid", name)
+    return (
+        candidates.join(named.select(F.col("nid").alias("a"), F.col(name).alias("_na")), "a")
+        .join(named.select(F.col("nid").alias("b"), F.col(name).alias("_nb")), "b")
+        .where(F.levenshtein("_na", "_nb", 1).between(0, 1))
+        .select("a", "b")
+    )
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame, node: str = "name") -> DataFrame:
@@ -71,12 +88,21 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, node: str = "name") ->
 
 
 def one_edit_groups(names: DataFrame, name: str = "name") -> DataFrame:
-    """Per distinct name: group_name (smallest name of its component) and group_size."""
-    distinct = names.select(name).distinct().checkpoint()
-    edges = one_edit_edges(distinct, name).checkpoint()
-    labels = connected_labels(distinct, edges, name)
+    """Per distinct name: group_name (smallest name of its component) and group_size.
+
+    Names get ids in code-point order, so the smallest id of a component is its smallest name.
+    """
+    ids = assign_ids(names.select(name).distinct(), [name], id_col="nid")
+    edges = one_edit_edges(ids, name).checkpoint()
+    labels = connected_labels(ids.select(F.col("nid").alias(name)), edges, name)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(name, F.col("label").alias("group_name"), "group_size")
+    by_id = ids.select("nid", name)
+    return (
+        labels.join(sizes, "label")
+        .join(by_id.select(F.col("nid").alias(name), F.col(name).alias("_name")), name)
+        .join(by_id.select(F.col("nid").alias("label"), F.col(name).alias("group_name")), "label")
+        .select(F.col("_name").alias(name), "group_name", "group_size")
+    )
 
 
 def nearest_by_edit_distance(queries: DataFrame, targets: DataFrame, query: str = "query", target: str = "target",
