@@ -11,18 +11,26 @@ from pathlib import Path
 _SQL = Path(__file__).parent / "sql"
 
 
+def _join(ctes: str, select: str) -> str:
+    """ctes, then select; a select that starts with its own WITH continues the CTE list."""
+    body = select.lstrip()
+    if body.startswith("WITH "):
+        return ctes.rstrip() + ",\n" + body[len("WITH "):]
+    return ctes + "\n" + body
+
+
 def _sales(select: str) -> str:
-    return (_SQL / "conformed_sales.sql").read_text() + "\n" + select
+    return _join((_SQL / "conformed_sales.sql").read_text(), select)
 
 
 def _menu(select: str) -> str:
-    return (_SQL / "menu_and_stock.sql").read_text() + "\n" + select
+    return _join((_SQL / "menu_and_stock.sql").read_text(), select)
 
 
 def _both(select: str) -> str:
     """Sales and menu/stock CTEs together (the second file's WITH becomes a continuation)."""
     menu = (_SQL / "menu_and_stock.sql").read_text().split("WITH", 1)[1]
-    return (_SQL / "conformed_sales.sql").read_text().rstrip() + ",\n" + menu + "\n" + select
+    return _join((_SQL / "conformed_sales.sql").read_text().rstrip() + ",\n" + menu, select)
 
 
 INGEST_TILL_FILES_SQL = _sales("SELECT time, drink, amount, location FROM till_sales")
@@ -137,3 +145,71 @@ SELECT location, (SELECT count(DISTINCT drink) FROM cocktails) AS menu_drinks,
          / (SELECT count(DISTINCT drink) FROM cocktails) AS coverage,
        count(*) FILTER (WHERE drink NOT IN (SELECT drink FROM cocktails)) AS unlisted_sales
 FROM sales GROUP BY location""")
+
+WEEKDAY_HOUR_PROFILE_SQL = _sales("""
+WITH span AS (SELECT location, unnest(generate_series(min(time)::DATE, max(time)::DATE, INTERVAL 1 DAY)) AS day
+              FROM sales GROUP BY location),
+weeks AS (SELECT location, dayname(day) AS day_name, count(*) AS weeks FROM span GROUP BY ALL)
+SELECT s.location, s.day_name, s.hour, s.sales, s.revenue, s.sales / w.weeks AS avg_sales
+FROM (SELECT location, dayname(time) AS day_name, hour(time)::INT AS hour, count(*) AS sales, sum(amount) AS revenue
+      FROM sales GROUP BY ALL) s JOIN weeks w USING (location, day_name)""")
+MOVING_AVG_DAILY_REVENUE_SQL = _sales("""
+WITH span AS (SELECT location, unnest(generate_series(min(time)::DATE, max(time)::DATE, INTERVAL 1 DAY))::DATE AS day
+              FROM sales GROUP BY location),
+daily AS (SELECT location, time::DATE AS day, sum(amount) AS revenue FROM sales GROUP BY ALL),
+filled AS (SELECT s.location, s.day, coalesce(d.revenue, 0.0) AS revenue FROM span s LEFT JOIN daily d USING (location, day))
+SELECT location, day, revenue,
+       avg(revenue) OVER (PARTITION BY location ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM filled""")
+LATE_FILES_SQL = _sales("""
+SELECT f.file_id,
+       array_to_string(list_transform(regexp_extract_all(f.location, '\\p{L}+|\\P{L}+'),
+           lambda t: upper(substr(t, 1, 1)) || lower(substr(t, 2))), '') AS location,
+       p.last_sale, f.received_at, (date_diff('second', p.last_sale, f.received_at) // 3600)::BIGINT AS delay_hours
+FROM feed_files f JOIN (SELECT file_id, max(time)::TIMESTAMP AS last_sale FROM till_checked
+                        WHERE is_data AND reason IS NULL GROUP BY file_id) p USING (file_id)
+WHERE date_diff('second', p.last_sale, f.received_at) // 3600 > 72""")
+CASE_VARIANT_NAMES_SQL = _sales("""
+SELECT name, count(*)::INT AS spellings, list_sort(list(raw_drink)) AS variants, sum(lines) AS lines FROM (
+  SELECT raw_drink, array_to_string(list_transform(regexp_extract_all(raw_drink, '\\p{L}+|\\P{L}+'),
+             lambda t: upper(substr(t, 1, 1)) || lower(substr(t, 2))), '') AS name, count(DISTINCT line_id) AS lines
+  FROM till_checked WHERE is_data AND reason IS NULL GROUP BY raw_drink)
+GROUP BY name HAVING count(*) >= 2""")
+RESENT_FILES_SQL = """
+WITH content AS (SELECT DISTINCT file_id, line_no, line FROM till_lines),
+files AS (SELECT f.file_id, f.location, f.received_at, list_sort(list((c.line_no, c.line))) AS body
+          FROM feed_files f JOIN content c USING (file_id) GROUP BY ALL),
+firsts AS (SELECT location, body, arg_min(file_id, (received_at, file_id)) AS original_file_id,
+                  min(received_at) AS original_received_at FROM files GROUP BY ALL)
+SELECT f.file_id, o.original_file_id, f.received_at, o.original_received_at
+FROM files f JOIN firsts o USING (location, body) WHERE f.file_id <> o.original_file_id"""
+REVENUE_ROLLUP_MONTH_SQL = _both("""
+WITH fact AS (SELECT s.location AS bar, g.glass, s.drink, s.time AS date, s.amount::DECIMAL(18,2) AS amount
+              FROM sales s JOIN bars b ON b.bar = s.location JOIN cocktails c ON c.drink = s.drink
+              JOIN glasses g ON g.id = c.glass_id)
+SELECT strftime(date, '%Y-%m') AS month, bar, glass,
+       CASE grouping(strftime(date, '%Y-%m'), bar, glass) WHEN 0 THEN 'detail' WHEN 1 THEN 'bar'
+            WHEN 3 THEN 'month' WHEN 7 THEN 'total' END AS level,
+       count(*) AS sales, sum(amount) AS revenue
+FROM fact GROUP BY ROLLUP (strftime(date, '%Y-%m'), bar, glass)""")
+GLASS_DEMAND_VS_STOCK_SQL = _both("""
+WITH fact AS (SELECT s.location AS bar, g.glass, s.time AS date
+              FROM sales s JOIN bars b ON b.bar = s.location JOIN cocktails c ON c.drink = s.drink
+              JOIN glasses g ON g.id = c.glass_id),
+demand AS (SELECT bar, glass, sum(n) AS sales, max(n) AS peak_day_sales
+           FROM (SELECT bar, glass, date::DATE, count(*) AS n FROM fact GROUP BY ALL) GROUP BY ALL),
+latest AS (SELECT bar, glass_type AS glass, arg_max(stock, (counted_at, stock)) AS latest_stock,
+                  max(counted_at) AS latest_counted_at FROM stock_stage GROUP BY ALL)
+SELECT coalesce(d.bar, l.bar) AS bar, coalesce(d.glass, l.glass) AS glass, coalesce(d.sales, 0) AS sales,
+       coalesce(d.peak_day_sales, 0) AS peak_day_sales, l.latest_stock, l.latest_counted_at
+FROM demand d FULL JOIN latest l ON d.bar = l.bar AND d.glass = l.glass""")
+LOAD_FACT_SALES_SQL = _both("""
+SELECT row_number() OVER (ORDER BY bar_id, cocktail_id, date, amount) AS id, bar_id, cocktail_id, date, amount FROM (
+  SELECT b.id AS bar_id, c.id AS cocktail_id, s.time AS date, s.amount::DECIMAL(18,2) AS amount
+  FROM sales s JOIN bars b ON b.bar = s.location JOIN cocktails c ON c.drink = s.drink)""")
+ORPHAN_STOCK_ROWS_SQL = _menu("""
+SELECT bar, glass_type, bar NOT IN (SELECT bar FROM bars) AS unknown_bar,
+       glass_type NOT IN (SELECT glass FROM glasses) AS unknown_glass,
+       count(*) AS rows, min(counted_at) AS first_counted_at, max(counted_at) AS last_counted_at
+FROM stock_stage WHERE bar NOT IN (SELECT bar FROM bars) OR glass_type NOT IN (SELECT glass FROM glasses)
+GROUP BY ALL""")
