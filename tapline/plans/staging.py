@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.functions.text import title_case
-from tapline.sinks.tables import stage_overwrite, write_table
+from tapline.sinks.tables import stage_replace, write_table
 from tapline.session import new_work_dir
 from tapline.sources import menu, pos, stock, till
 from tapline.sources.landing import read_table
@@ -69,7 +69,7 @@ def ingest_till_files(spark: SparkSession, data_dir: str, strict: bool = False)
         write_table(till_rejects(records), f"{work}/sales_rejects")
         if strict:
             raise_if_failures(spark.read.parquet(f"{work}/sales_rejects"), ["location", "reason"], "till files")
-        return stage_overwrite(till.till_sales(records), f"{work}/tmp_transactions")
+        return stage_replace(till.till_sales(records), f"{work}/tmp_transactions")
     finally:
         records.unpersist()
 
@@ -82,7 +82,7 @@ def ingest_pos_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = read_table(spark, data_dir, "pos_batches")
     work = new_work_dir(spark, "pos")
     write_table(pos.body_rejects(batches).dropDuplicates(["batch_id"]), f"{work}/pos_rejects")
-    return stage_overwrite(pos.api_sales(pos.sale_records(batches)), f"{work}/tmp_api_transactions")
+    return stage_replace(pos.api_sales(pos.sale_records(batches)), f"{work}/tmp_api_transactions")
 
 
 # ---------------------------------------------------------------- menu
@@ -110,14 +110,14 @@ def stage_glasses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the glass list of the drinks API."""
     responses = read_table(spark, data_dir, "menu_responses")
     work = new_work_dir(spark, "glasses")
-    return stage_overwrite(glass_stage_of(responses), f"{work}/tmp_glasses")
+    return stage_replace(glass_stage_of(responses), f"{work}/tmp_glasses")
 
 
 def stage_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage which drinks are served in which glass."""
     responses = read_table(spark, data_dir, "menu_responses")
     work = new_work_dir(spark, "menu")
-    return stage_overwrite(menu_stage_of(responses), f"{work}/tmp_cocktails")
+    return stage_replace(menu_stage_of(responses), f"{work}/tmp_cocktails")
 
 
 # ---------------------------------------------------------------- stock
@@ -132,4 +132,4 @@ def stage_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stock.stock_records(read_table(spark, data_dir, "stock_counts"))
     work = new_work_dir(spark, "stock")
     write_table(records.where(~F.col("passes")), f"{work}/stock_rejects")
-    return stage_overwrite(stock.stock_stage(records), f"{work}/tmp_stocks")
+    return stage_replace(stock.stock_stage(records), f"{work}/tmp_stocks")

@@ -19,7 +19,7 @@ from tapline.operators.merge import LoadResult, insert_if_absent, read_report
 from tapline.operators.quality import ValidationError
 from tapline.plans import staging
 from tapline.session import broadcast_if_small, new_work_dir
-from tapline.sinks.tables import stage_overwrite, write_table
+from tapline.sinks.tables import stage_replace, write_table
 from tapline.sources.landing import read_table
 
 log = logging.getLogger(__name__)
@@ -239,7 +239,7 @@ def load_bar_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     load_bars_from(stock, root)
     load_glasses_from(glasses, root)
     _, rejects = load_bar_stock_from(stock, root, strict=False)
-    write_table(rejects, f"{root}/bar_stock_rejects")
+    stage_replace(rejects, f"{root}/bar_stock_rejects")
     return read_report(spark, root, "bar_stock")
 
 
@@ -270,7 +270,7 @@ def load_star_schema_at(spark: SparkSession, root: str, stages: dict[str, DataFr
         load_cocktails_from(stages["menu"], root),
     ]
     stock_result, rejects = load_bar_stock_from(stages["stock"], root, strict=strict_stock)
-    write_table(rejects, f"{root}/bar_stock_rejects")
+    stage_replace(rejects, f"{root}/bar_stock_rejects")
     results.append(stock_result)
     results.append(load_fact_from(stages["sales"], root))
     rows = [(r.table, r.inserted, read_report(spark, root, r.table).count()) for r in results]
@@ -281,14 +281,14 @@ def stage_sources(spark: SparkSession, data_dir: str, stage_root: str, initial_l
     """Stage glasses, menu, stock and sales (and the calendar on an initial load) under stage_root."""
     responses = read_table(spark, data_dir, "menu_responses")
     stages = {
-        "glasses": stage_overwrite(staging.glass_stage_of(responses), f"{stage_root}/tmp_glasses"),
-        "menu": stage_overwrite(staging.menu_stage_of(responses), f"{stage_root}/tmp_cocktails"),
-        "stock": stage_overwrite(
+        "glasses": stage_replace(staging.glass_stage_of(responses), f"{stage_root}/tmp_glasses"),
+        "menu": stage_replace(staging.menu_stage_of(responses), f"{stage_root}/tmp_cocktails"),
+        "stock": stage_replace(
             staging.stock_stage_of(read_table(spark, data_dir, "stock_counts")), f"{stage_root}/tmp_stocks"),
-        "sales": stage_overwrite(staging.conformed_sales(spark, data_dir), f"{stage_root}/tmp_transactions"),
+        "sales": stage_replace(staging.conformed_sales(spark, data_dir), f"{stage_root}/tmp_transactions"),
     }
     if initial_load:
-        stages["dim_date"] = stage_overwrite(date_dim(spark), f"{stage_root}/dim_date")
+        stages["dim_date"] = stage_replace(date_dim(spark), f"{stage_root}/dim_date")
     return stages
 
 

@@ -1,9 +1,16 @@
-"""Parquet tables: staging tables that are replaced, and report tables that are appended to."""
+"""Parquet tables: versioned staging tables, and report tables that are only appended to.
+
+Nothing here deletes data: a replaced stage gets a new version beside the old ones.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 # Schemas of the report tables, in load order. Ids are 64-bit; amount is DECIMAL(18,2);
@@ -32,29 +39,55 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write df as a Parquet table."""
+def exists(spark: SparkSession, path: str, schema: str) -> bool:
+    """Whether a table folder exists at path (it may hold no rows)."""
+    try:
+        spark.read.schema(schema).parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write df as a Parquet table: a new table by default, or appended to one with mode="append"."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def stage_overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Replace the staging table at path with df, unless df has no rows; return the stage.
+def new_snapshot_id() -> str:
+    """A sortable, unique name for one version of a table."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of a snapshot table, or None when none was written."""
+    table = read_if_exists(spark, path)
+    if table is None:
+        return None
+    newest = table.agg(F.max("snapshot")).first()[0]
+    return table.where(F.col("snapshot") == newest).drop("snapshot")
+
+
+def stage_replace(df: DataFrame, path: str) -> DataFrame:
+    """Make df the current version of the staging table at path, unless it has no rows.
 
-    An empty extract keeps the previous stage. A stage that was never written reads as empty.
-    The frame is persisted so that the emptiness check and the write compute it once.
+    Each replacement appends a new version (a snapshot partition); readers see the newest. An
+    empty extract adds no version, so the previous stage stays current, and a stage never written
+    reads as empty. Earlier versions are kept, never deleted. The frame is persisted so that the
+    emptiness check and the write compute it once.
     """
     spark = df.sparkSession
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not staged.isEmpty():
-            write_table(staged, path)
+            write_table(staged.withColumn("snapshot", F.lit(new_snapshot_id())), path, mode="append",
+                        partition_by=["snapshot"])
     finally:
         staged.unpersist()
-    existing = read_if_exists(spark, path)
-    return existing if existing is not None else spark.createDataFrame([], df.schema)
+    current = latest_snapshot(spark, path)
+    return current if current is not None else spark.createDataFrame([], df.schema)
 
 
 def create_report_tables(spark: SparkSession, root: str, tables: list[str] | None = None) -> dict[str, str]:
@@ -62,8 +95,8 @@ def create_report_tables(spark: SparkSession, root: str, tables: list[str] | Non
     paths = {}
     for name in tables or list(REPORT_SCHEMAS):
         path = f"{root.rstrip('/')}/{name}"
-        if read_if_exists(spark, path) is None:
+        if not exists(spark, path, REPORT_SCHEMAS[name]):
             empty = spark.createDataFrame([], REPORT_SCHEMAS[name])
-            write_table(empty, path, partition_by=PARTITION_COLUMNS.get(name))
+            write_table(empty, path, mode="append", partition_by=PARTITION_COLUMNS.get(name))
         paths[name] = path
     return paths

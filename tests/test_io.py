@@ -6,7 +6,7 @@ import pytest
 
 from tapline.plans import staging
 from tapline.sinks import jdbc
-from tapline.sinks.tables import stage_overwrite
+from tapline.sinks.tables import stage_replace
 from tapline.sources import http
 from tapline.sources.csv import read_sales_feed
 
@@ -55,9 +55,9 @@ def test_http_fan_out_encodes_keys_retries_and_tags(spark):
 def test_stage_keeps_previous_rows_on_empty_extract(spark, work):
     path = os.path.join(work, "stage")
     full = spark.createDataFrame([("Mug",)], "glass string")
-    assert stage_overwrite(full, path).count() == 1
-    assert stage_overwrite(full.limit(0), path).count() == 1
-    assert stage_overwrite(full.limit(0), os.path.join(work, "never")).count() == 0
+    assert stage_replace(full, path).count() == 1
+    assert stage_replace(full.limit(0), path).count() == 1
+    assert stage_replace(full.limit(0), os.path.join(work, "never")).count() == 0
 
 
 def test_csv_feed_headerless_and_header(spark, work):
