@@ -280,8 +280,9 @@ def fetch_rounds(responses: DataFrame) -> DataFrame:
     )
     bounds = F.array(*[F.lit(t).cast("timestamp_ntz") for t in starts]) if starts else F.array().cast("array<timestamp_ntz>")
     calls = menu_source.drink_lists(responses)
-    return calls.withColumn("round_start", F.array_max(F.filter(bounds, lambda t: t <= F.col("fetched_at")))).where(
-        F.col("round_start").isNotNull())
+    start = F.array_max(F.filter(bounds, lambda t: t <= F.col("fetched_at")))
+    return calls.withColumn("round_start", start).where(F.col("round_start").isNotNull()).withColumn(
+        "round_no", F.array_position(bounds, F.col("round_start")).cast("int"))
 
 
 def round_menus(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -290,20 +291,18 @@ def round_menus(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     rounds = fetch_rounds(responses)
     w = Window.partitionBy("round_start", "request_key").orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
     latest = rounds.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    glasses = latest.select("round_start", title_case("request_key").alias("glass")).distinct()
+    glasses = latest.select("round_start", "round_no", title_case("request_key").alias("glass")).distinct()
     pairs = latest.select(
-        "round_start", "request_key",
+        "round_start", "round_no", "request_key",
         F.explode(F.from_json("body", menu_source.DRINKS_SCHEMA).drinks).alias("d"),
-    ).select("round_start", title_case("request_key").alias("glass"), title_case("d.strDrink").alias("drink"))
+    ).select("round_start", "round_no", title_case("request_key").alias("glass"), title_case("d.strDrink").alias("drink"))
     return glasses, pairs.distinct()
 
 
 def menu_changes_of(responses: DataFrame) -> DataFrame:
     glasses, pairs = round_menus(responses)
-    order = Window.orderBy("round_start")
-    rounds = glasses.select("round_start").distinct().withColumn("_n", F.row_number().over(order))
-    g = glasses.join(rounds, "round_start")
-    p = pairs.join(rounds, "round_start")
+    g = glasses.withColumnRenamed("round_no", "_n")
+    p = pairs.withColumnRenamed("round_no", "_n")
     both = g.alias("a").join(g.alias("b"), (F.col("a.glass") == F.col("b.glass")) & (F.col("b._n") == F.col("a._n") + 1)).select(
         F.col("a._n").alias("_prev"), F.col("b._n").alias("_next"), F.col("b.round_start").alias("round_start"),
         F.col("a.glass").alias("glass"))
@@ -317,8 +316,7 @@ def menu_changes_of(responses: DataFrame) -> DataFrame:
 
 def new_drinks(responses: DataFrame, sales: DataFrame) -> DataFrame:
     _, pairs = round_menus(responses)
-    first_round = pairs.agg(F.min("round_start").alias("r0"))
-    in_first = pairs.join(first_round, F.col("round_start") == F.col("r0")).select("drink").distinct()
+    in_first = pairs.where(F.col("round_no") == 1).select("drink").distinct()
     added = (
         pairs.join(in_first, "drink", "left_anti")
         .groupBy("drink").agg(F.min("round_start").alias("added_at"))

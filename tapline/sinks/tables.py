@@ -8,7 +8,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -73,19 +72,12 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
 def stage_replace(df: DataFrame, path: str) -> DataFrame:
     """Make df the current version of the staging table at path, unless it has no rows.
 
-    Each replacement appends a new version (a snapshot partition); readers see the newest. An
-    empty extract adds no version, so the previous stage stays current, and a stage never written
-    reads as empty. Earlier versions are kept, never deleted. The frame is persisted so that the
-    emptiness check and the write compute it once.
+    Each replacement appends a new version (a snapshot partition) in a single pass; readers see
+    the newest. An empty extract writes no partition, so the previous stage stays current, and a
+    stage never written reads as empty. Earlier versions are kept, never deleted.
     """
     spark = df.sparkSession
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if not staged.isEmpty():
-            write_table(staged.withColumn("snapshot", F.lit(new_snapshot_id())), path, mode="append",
-                        partition_by=["snapshot"])
-    finally:
-        staged.unpersist()
+    write_table(df.withColumn("snapshot", F.lit(new_snapshot_id())), path, mode="append", partition_by=["snapshot"])
     current = latest_snapshot(spark, path)
     return current if current is not None else spark.createDataFrame([], df.schema)
 
