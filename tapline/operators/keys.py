@@ -25,6 +25,12 @@ def assign_ids(df: DataFrame, order_by: list[str], start_after: int = 0, id_col:
 
     Rows that tie on every ordering column get consecutive ids in an unspecified order.
     """
+    return assign_ids_counted(df, order_by, start_after, id_col, partitions)[0]
+
+
+def assign_ids_counted(df: DataFrame, order_by: list[str], start_after: int = 0, id_col: str = "id",
+                       partitions: int | None = None) -> tuple[DataFrame, int]:
+    """assign_ids, also returning the number of rows (known from the partition counts)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
@@ -33,10 +39,10 @@ def assign_ids(df: DataFrame, order_by: list[str], start_after: int = 0, id_col:
     local = F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)
     counts = dict(tagged.groupBy(part.alias("p")).count().collect())
     if not counts:
-        return tagged.select(F.lit(None).cast("bigint").alias(id_col), *df.columns).limit(0)
+        return tagged.select(F.lit(None).cast("bigint").alias(id_col), *df.columns).limit(0), 0
     top = max(counts)
     sizes = [counts.get(p, 0) for p in range(top + 1)]
     offsets = [0] + list(accumulate(sizes))[:-1]
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), (part + 1).cast("int"))
     new_id = (F.lit(start_after).cast("bigint") + offset + local + 1).alias(id_col)
-    return tagged.select(new_id, *df.columns)
+    return tagged.select(new_id, *df.columns), sum(sizes)
