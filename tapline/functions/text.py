@@ -25,11 +25,11 @@ MISSING_MARKERS = ("", "NA", "N/A", "null", "NaN")
 
 
 @lru_cache(maxsize=1)
-def _expanding_title_map() -> dict[str, str]:
-    """Characters whose title case is more than one character (ß -> Ss, ﬁ -> Fi, ...).
-
-    Spark's initcap keeps these unchanged, so they are mapped explicitly. The table is
-    derived from Python's own case tables rather than written out.
+def _special_title_map() -> dict[str, str]:
+    """Characters that Spark's initcap (lower-case, then title-case the first letter) gets wrong
+    when they start a word, mapped to their title case: those whose title case is longer than
+    one character (ß -> Ss, ﬁ -> Fi) and those whose lower case is not a single character that
+    title-cases back (İ, Georgian capitals). The table is derived from Python's own case rules.
     """
     table = {}
     for code in range(sys.maxunicode + 1):
@@ -37,20 +37,21 @@ def _expanding_title_map() -> dict[str, str]:
             continue
         ch = chr(code)
         titled = ch.title()
-        if len(titled) > 1:
+        lowered = ch.lower()
+        if len(titled) > 1 or len(lowered) != 1 or lowered.title() != titled:
             table[ch] = titled
     return table
 
 
-def _expanding_title_column() -> Column:
-    table = _expanding_title_map()
+def _special_title_column() -> Column:
+    table = _special_title_map()
     return F.create_map(*[F.lit(x) for pair in sorted(table.items()) for x in pair])
 
 
 def _letters_and_spaces() -> str:
-    """Regex of texts made of cased letters and spaces only, none of which expands when title-cased."""
-    expanding = "".join(sorted(_expanding_title_map()))
-    return f"^(?:(?![{expanding}])[{_CASED}]| )*$"
+    """Regex of texts made of cased letters and spaces only, none of them in the special map."""
+    special = "".join(sorted(_special_title_map()))
+    return f"^(?:(?![{special}])[{_CASED}]| )*$"
 
 
 def title_case(col: Column | str) -> Column:
@@ -61,7 +62,7 @@ def title_case(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     runs = F.regexp_extract_all(c, F.lit(CASED_RUNS), 0)
-    special = _expanding_title_column()
+    special = _special_title_column()
 
     def cap(run: Column) -> Column:
         first = F.substring(run, 1, 1)

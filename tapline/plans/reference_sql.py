@@ -213,3 +213,41 @@ SELECT bar, glass_type, bar NOT IN (SELECT bar FROM bars) AS unknown_bar,
        count(*) AS rows, min(counted_at) AS first_counted_at, max(counted_at) AS last_counted_at
 FROM stock_stage WHERE bar NOT IN (SELECT bar FROM bars) OR glass_type NOT IN (SELECT glass FROM glasses)
 GROUP BY ALL""")
+
+STREAM_LAND_LINES_SQL = "SELECT DISTINCT line_id, file_id, feed, line_no, line, received_at FROM till_lines"
+STREAM_LATEST_STOCK_SQL = _menu("""
+SELECT bar, glass_type, arg_max(stock, (counted_at, stock)) AS stock, max(counted_at) AS counted_at
+FROM stock_stage GROUP BY ALL""")
+AMOUNT_OUTLIERS_SQL = _sales("""
+WITH med AS (SELECT drink, median(amount) AS med FROM sales GROUP BY drink HAVING count(*) >= 5),
+dev AS (SELECT s.*, m.med, abs(s.amount - m.med) AS d FROM sales s JOIN med m USING (drink)),
+mad AS (SELECT drink, median(d) AS mad FROM dev GROUP BY drink)
+SELECT location, time, drink, amount, med, mad FROM dev JOIN mad USING (drink) WHERE mad > 0 AND d > 10 * mad""")
+BAR_ACTIVITY_SUMMARY_SQL = _both("""
+WITH tagged AS (SELECT *, 'files' AS src FROM till_sales UNION ALL SELECT *, 'api' AS src FROM api_sales),
+per AS (SELECT location AS bar, min(time) AS first_sale, max(time) AS last_sale, count(DISTINCT time::DATE) AS active_days,
+               count(*) AS sales, sum(amount) AS revenue, count(DISTINCT drink) AS drinks,
+               CASE WHEN count(DISTINCT src) = 2 THEN 'both' ELSE min(src) END AS source
+        FROM tagged GROUP BY location),
+stocked AS (SELECT DISTINCT bar FROM stock_stage)
+SELECT coalesce(p.bar, s.bar) AS bar, p.first_sale, p.last_sale, coalesce(p.active_days, 0) AS active_days,
+       coalesce(p.sales, 0) AS sales, coalesce(p.revenue, 0.0) AS revenue, coalesce(p.drinks, 0) AS drinks, p.source,
+       s.bar IS NOT NULL AS has_stock
+FROM per p FULL JOIN stocked s ON p.bar = s.bar""")
+MISSPELT_GLASS_CANDIDATES_SQL = _menu("""
+WITH unknown AS (SELECT glass_type, count(*) AS rows FROM stock_stage
+                 WHERE glass_type NOT IN (SELECT glass FROM glasses) GROUP BY glass_type),
+scored AS (SELECT u.glass_type, u.rows, g.glass, levenshtein(u.glass_type, g.glass) AS d FROM unknown u, glasses g)
+SELECT glass_type, arg_min(glass, (d, glass)) AS nearest_glass, min(d)::INT AS distance, any_value(rows) AS rows
+FROM scored GROUP BY glass_type""")
+RESOLVE_UNLISTED_DRINKS_SQL = _both("""
+WITH unlisted AS (SELECT drink, count(*) AS sales FROM sales WHERE drink NOT IN (SELECT drink FROM cocktails) GROUP BY drink),
+menu AS (SELECT DISTINCT drink FROM cocktails),
+-- Lower-case as Unicode does: a dotted capital I becomes i followed by a combining dot above.
+scored AS (SELECT u.drink, u.sales, m.drink AS target,
+                  levenshtein(lower(replace(u.drink, chr(304), 'i' || chr(775))),
+                              lower(replace(m.drink, chr(304), 'i' || chr(775)))) AS d
+           FROM unlisted u, menu m)
+SELECT drink, CASE WHEN min(d) <= 3 THEN arg_min(target, (d, target)) END AS suggestion, min(d)::INT AS distance,
+       any_value(sales) AS sales
+FROM scored GROUP BY drink""")

@@ -3,7 +3,7 @@ from hypothesis import strategies as st
 from tapline.functions.text import is_missing, title_case
 
 CASES = ["aa-bb", "aa/bb", "pat's", "3rd", "élan", "ßa", "", "old-fashioned Glass", "  two  spaces ",
-         "ǆemal", "ﬁsh", "straße", "MAÑANA buck", "x1y2", "ÉLAN-vital"]
+         "ǆemal", "ﬁsh", "straße", "MAÑANA buck", "x1y2", "ÉLAN-vital", "İZMIR MULE", "iİi", "ᲐᲑᲒ"]
 
 
 def _titled(spark, values):
