@@ -251,3 +251,20 @@ scored AS (SELECT u.drink, u.sales, m.drink AS target,
 SELECT drink, CASE WHEN min(d) <= 3 THEN arg_min(target, (d, target)) END AS suggestion, min(d)::INT AS distance,
        any_value(sales) AS sales
 FROM scored GROUP BY drink""")
+
+LOAD_BAR_STOCK_SQL = _menu("""
+WITH resolved AS (SELECT b.id AS bar_id, g.id AS glass_id, s.stock, s.counted_at
+                  FROM stock_stage s JOIN bars b ON b.bar = s.bar JOIN glasses g ON g.glass = s.glass_type),
+first AS (SELECT * FROM resolved QUALIFY counted_at = min(counted_at) OVER (PARTITION BY bar_id, glass_id))
+SELECT row_number() OVER (ORDER BY bar_id, glass_id, stock) AS id, bar_id, glass_id, stock FROM first""")
+LATE_REVENUE_BY_MONTH_SQL = _sales("""
+WITH arrivals AS (
+  SELECT location, time::TIMESTAMP AS time, drink, amount, min(received_at) AS arrived
+  FROM till_checked WHERE is_data AND reason IS NULL GROUP BY ALL
+  UNION ALL
+  SELECT location, time::TIMESTAMP, drink, amount, min(received_at)
+  FROM api_parsed WHERE time IS NOT NULL AND raw_drink IS NOT NULL AND amount IS NOT NULL AND amount > 0 GROUP BY ALL),
+tagged AS (SELECT *, arrived >= date_trunc('month', time) + INTERVAL 1 MONTH + INTERVAL 4 DAY AS late FROM arrivals)
+SELECT location, strftime(time, '%Y-%m') AS month, count(*) AS sales, sum(amount) AS revenue,
+       count(*) FILTER (WHERE late) AS late_sales, coalesce(sum(amount) FILTER (WHERE late), 0.0) AS late_revenue
+FROM tagged GROUP BY ALL""")
