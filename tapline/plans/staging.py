@@ -133,3 +133,24 @@ def stage_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stock")
     write_table(records.where(~F.col("passes")), f"{work}/stock_rejects")
     return stage_replace(stock.stock_stage(records), f"{work}/tmp_stocks")
+
+
+# ---------------------------------------------------------------- live API
+
+
+def fetch_menu_responses(spark: SparkSession, list_url: str, drinks_template: str, store: str,
+                         placeholder: str = "{glass}", **fetch_options) -> DataFrame:
+    """Call the drinks API and store every response; return the stored response table.
+
+    One call fetches the glass list; then one call per distinct listed glass (URL-encoded into
+    the template) runs on the executors. The responses are appended to the table at store, so
+    staging reads them back instead of calling again. Stage with glass_stage_of / menu_stage_of.
+    """
+    from tapline.sources import http
+
+    first = spark.createDataFrame([(None, list_url)], "request_key string, url string")
+    lists = http.fetch_and_store(first, menu.LIST_ENDPOINT, store, **fetch_options)
+    glasses = menu.listed_glasses(lists).where(F.col("raw_glass").isNotNull())
+    requests = http.request_table(glasses, "raw_glass", drinks_template, placeholder)
+    http.fetch_and_store(requests, menu.DRINKS_ENDPOINT, store, **fetch_options)
+    return spark.read.parquet(store)

@@ -66,3 +66,24 @@ def test_response_reasons(spark):
     got = {x.request_key: x.reason for x in menu.response_checks(r).collect()}
     assert got == {"a": "timeout", "b": "http_error", "c": "not_json", "d": "no_drinks", "e": "no_drinks",
                    "f": None, "g": None}
+
+
+def test_live_fetch_then_stage(spark, work):
+    from tapline.plans.staging import fetch_menu_responses
+
+    def transport(url, timeout):
+        # Made-up drinks API: a glass list and one drink per glass, answered from the URL.
+        # Self-contained, because executors run it without this test module.
+        import json as j
+
+        if url.endswith("list"):
+            return 200, j.dumps({"drinks": [{"strGlass": "tall cup"}, {"strGlass": "a&b"}]})
+        glass = url.rsplit("=", 1)[1]
+        return 200, j.dumps({"drinks": [{"strDrink": f"fizz of {glass}", "strDrinkThumb": "t", "idDrink": "1"}]})
+
+    store = f"{work}/responses"
+    stored = fetch_menu_responses(spark, "https://api.invalid/list.php?g=list",
+                                  "https://api.invalid/filter.php?g={glass}", store, transport=transport, partitions=2)
+    assert stored.count() == 3
+    menu_rows = sorted(tuple(r) for r in staging.menu_stage_of(stored).collect())
+    assert menu_rows == [("A&B", "Fizz Of A%26B"), ("Tall Cup", "Fizz Of Tall+Cup")]
