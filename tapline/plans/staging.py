@@ -7,7 +7,6 @@ table to a fresh folder under the checkpoint folder and return the stage read ba
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,18 +59,24 @@ def till_rejects(records: DataFrame) -> DataFrame:
 def ingest_till_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Read, check and tag every till file; stage the passing sales and quarantine the rest.
 
-    Writes the reject table beside the stage. In strict mode any failing line stops the job
-    before the stage is written. Returns the staged sales.
+    Lines are parsed once: each data line is written with its outcome (a partition for passing
+    lines and one for rejects), and both the reject table and the staged sales are read back from
+    there. In strict mode any failing line stops the job before the stage is written. Returns
+    the staged sales.
     """
-    records = till_records(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        work = new_work_dir(spark, "till")
-        write_table(till_rejects(records), f"{work}/sales_rejects")
-        if strict:
-            raise_if_failures(spark.read.parquet(f"{work}/sales_rejects"), ["location", "reason"], "till files")
-        return stage_replace(till.till_sales(records), f"{work}/tmp_transactions")
-    finally:
-        records.unpersist()
+    records = till_records(spark, data_dir).where("is_data")
+    work = new_work_dir(spark, "till")
+    outcome = F.when(F.col("passes"), "pass").otherwise("reject")
+    write_table(
+        records.select("line_id", "file_id", "line_no", "line", "reason", *SALES_COLUMNS, outcome.alias("outcome")),
+        f"{work}/parsed_lines", partition_by=["outcome"],
+    )
+    parsed = spark.read.parquet(f"{work}/parsed_lines")
+    write_table(till_rejects(parsed.where(F.col("outcome") == "reject")), f"{work}/sales_rejects")
+    if strict:
+        raise_if_failures(spark.read.parquet(f"{work}/sales_rejects"), ["location", "reason"], "till files")
+    passing = parsed.where(F.col("outcome") == "pass").select(*SALES_COLUMNS).distinct()
+    return stage_replace(passing, f"{work}/tmp_transactions")
 
 
 def ingest_pos_batches(spark: SparkSession, data_dir: str) -> DataFrame:
