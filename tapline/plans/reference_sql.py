@@ -268,3 +268,58 @@ tagged AS (SELECT *, arrived >= date_trunc('month', time) + INTERVAL 1 MONTH + I
 SELECT location, strftime(time, '%Y-%m') AS month, count(*) AS sales, sum(amount) AS revenue,
        count(*) FILTER (WHERE late) AS late_sales, coalesce(sum(amount) FILTER (WHERE late), 0.0) AS late_revenue
 FROM tagged GROUP BY ALL""")
+
+_TITLE = "array_to_string(list_transform(regexp_extract_all({x}, '\\p{{L}}+|\\P{{L}}+'), " \
+         "lambda t: upper(substr(t, 1, 1)) || lower(substr(t, 2))), '')"
+
+_ROUNDS = f"""
+WITH lists AS (SELECT round_start, row_number() OVER (ORDER BY round_start) AS round_no
+               FROM (SELECT DISTINCT fetched_at AS round_start FROM menu_responses WHERE endpoint = 'list_glasses')),
+round_calls AS (
+  SELECT r.*, l.round_start, l.round_no FROM resp r
+  ASOF JOIN lists l ON r.fetched_at >= l.round_start
+  WHERE r.endpoint = 'drinks_by_glass' AND r.reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY l.round_start, r.request_key ORDER BY r.fetched_at DESC, r.response_id DESC) = 1),
+round_glasses AS (SELECT DISTINCT round_no, round_start, {_TITLE.format(x="request_key")} AS glass FROM round_calls),
+round_pairs AS (
+  SELECT DISTINCT round_no, round_start, {_TITLE.format(x="request_key")} AS glass, {_TITLE.format(x="d.strDrink")} AS drink
+  FROM (SELECT *, unnest(from_json(body->'$.drinks', '[{{"strDrink": "VARCHAR"}}]')) AS d
+        FROM round_calls WHERE json_type(body, '$.drinks') = 'ARRAY'))"""
+
+MENU_CHANGES_SQL = _menu(_ROUNDS + """,
+pairs_of_rounds AS (
+  SELECT a.round_no AS prev, b.round_no AS next, b.round_start, a.glass
+  FROM round_glasses a JOIN round_glasses b ON a.glass = b.glass AND b.round_no = a.round_no + 1)
+SELECT r.round_start, r.glass, n.drink, 'added' AS change
+FROM pairs_of_rounds r JOIN round_pairs n ON n.round_no = r.next AND n.glass = r.glass
+WHERE NOT EXISTS (SELECT 1 FROM round_pairs o WHERE o.round_no = r.prev AND o.glass = r.glass AND o.drink = n.drink)
+UNION ALL
+SELECT r.round_start, r.glass, o.drink, 'removed'
+FROM pairs_of_rounds r JOIN round_pairs o ON o.round_no = r.prev AND o.glass = r.glass
+WHERE NOT EXISTS (SELECT 1 FROM round_pairs n WHERE n.round_no = r.next AND n.glass = r.glass AND n.drink = o.drink)""")
+
+NEW_DRINKS_UPTAKE_SQL = _both(_ROUNDS + """,
+added AS (
+  SELECT drink, min(round_start) AS added_at FROM round_pairs p
+  WHERE NOT EXISTS (SELECT 1 FROM round_pairs f WHERE f.round_no = 1 AND f.drink = p.drink) GROUP BY drink)
+SELECT a.drink, a.added_at,
+       count(s.time) FILTER (WHERE s.time < a.added_at) AS sales_before,
+       count(s.time) FILTER (WHERE s.time >= a.added_at) AS sales_after,
+       min(s.time) FILTER (WHERE s.time >= a.added_at) AS first_sale_after
+FROM added a LEFT JOIN sales s ON s.drink = a.drink GROUP BY a.drink, a.added_at""")
+
+INCREMENTAL_FACT_LOAD_SQL = _both("""
+WITH batched AS (
+  SELECT DISTINCT received_at < TIMESTAMP '2024-01-01' AS early, time::TIMESTAMP AS time, drink, amount, location
+  FROM till_checked WHERE is_data AND reason IS NULL
+  UNION ALL
+  SELECT DISTINCT received_at < TIMESTAMP '2024-01-01', time::TIMESTAMP, drink, amount, location
+  FROM api_parsed WHERE time IS NOT NULL AND raw_drink IS NOT NULL AND amount IS NOT NULL AND amount > 0),
+facts AS (SELECT b.early, bb.id AS bar_id, c.id AS cocktail_id, b.time AS date, b.amount::DECIMAL(18,2) AS amount
+          FROM batched b JOIN bars bb ON bb.bar = b.location JOIN cocktails c ON c.drink = b.drink),
+first_batch AS (SELECT * FROM facts WHERE early),
+second_batch AS (SELECT * FROM facts f WHERE NOT early AND NOT EXISTS (
+  SELECT 1 FROM first_batch e WHERE e.bar_id = f.bar_id AND e.cocktail_id = f.cocktail_id AND e.date = f.date)),
+loaded AS (SELECT * FROM first_batch UNION ALL SELECT * FROM second_batch)
+SELECT bb.bar, g.glass, c.drink, l.date, l.amount
+FROM loaded l JOIN bars bb ON bb.id = l.bar_id JOIN cocktails c ON c.id = l.cocktail_id JOIN glasses g ON g.id = c.glass_id""")
