@@ -32,7 +32,9 @@ def test_exact_median_matches_python(spark):
 def test_sample_sizes_exact_and_rows_distinct(spark):
     rows = [(g, i) for g, n in (("big", 2000), ("mid", 149), ("tiny", 3)) for i in range(n)]
     df = spark.createDataFrame(rows, "location string, i long")
-    size = lambda n: F.greatest(F.lit(1), F.floor((n + 50) / 100)).cast("long")
+    def size(n):
+        return F.greatest(F.lit(1), F.floor((n + 50) / 100)).cast("long")
+
     got = sample_per_group(df, ["location"], size, seed=5).collect()
     counts = {}
     for r in got:
