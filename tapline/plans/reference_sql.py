@@ -323,3 +323,13 @@ second_batch AS (SELECT * FROM facts f WHERE NOT early AND NOT EXISTS (
 loaded AS (SELECT * FROM first_batch UNION ALL SELECT * FROM second_batch)
 SELECT bb.bar, g.glass, c.drink, l.date, l.amount
 FROM loaded l JOIN bars bb ON bb.id = l.bar_id JOIN cocktails c ON c.id = l.cocktail_id JOIN glasses g ON g.id = c.glass_id""")
+
+FACT_BY_CALENDAR_HOUR_SQL = _both("""
+WITH fact AS (SELECT s.location AS bar, s.time AS date, s.amount::DECIMAL(18,2) AS amount
+              FROM sales s JOIN bars b ON b.bar = s.location JOIN cocktails c ON c.drink = s.drink),
+cal AS (SELECT strftime(ts, '%Y-%m-%dT%H:%M:%S') AS date_id, year(ts)::INT AS year, quarter(ts)::INT AS quarter,
+               monthname(ts) AS month, weekofyear(ts)::INT AS week_number, dayname(ts) AS day_name, hour(ts)::INT AS hour
+        FROM (SELECT unnest(generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 HOUR)) AS ts))
+SELECT f.bar, c.year, c.quarter, c.month, c.week_number, c.day_name, c.hour, c.date_id, count(*) AS sales,
+       sum(f.amount) AS revenue
+FROM fact f JOIN cal c ON c.date_id = strftime(date_trunc('hour', f.date), '%Y-%m-%dT%H:%M:%S') GROUP BY ALL""")

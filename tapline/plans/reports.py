@@ -265,6 +265,19 @@ def month_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
+def fact_by_calendar(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Fact rows joined to the calendar on its hourly text key, summed per bar and calendar hour.
+
+    Joining on the hour key, not on the calendar's date, keeps one calendar row per sale; the
+    calendar has a fixed size (one row per hour of its range), so it is broadcast.
+    """
+    keyed = fact.withColumn("date_id", hour_key(truncate_hour("date")))
+    cal = broadcast_if_small(calendar.select("date_id", "year", "quarter", "month", "week_number", "day_name", "hour"))
+    return keyed.join(cal, "date_id").groupBy(
+        "bar", "year", "quarter", "month", "week_number", "day_name", "hour", "date_id"
+    ).agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("revenue"))
+
+
 # ---------------------------------------------------------------- menu rounds
 
 
@@ -432,6 +445,13 @@ def revenue_rollup_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_rollup(warehouse.named_fact_of(spark, data_dir))
 
 
+def fact_by_calendar_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and revenue of the loaded fact per bar and calendar hour, with the calendar's columns."""
+    from tapline.functions.dates import date_dim
+
+    return fact_by_calendar(warehouse.named_fact_of(spark, data_dir), date_dim(spark))
+
+
 def menu_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return menu_changes_of(read_table(spark, data_dir, "menu_responses"))
 
