@@ -29,20 +29,28 @@ def assign_ids(df: DataFrame, order_by: list[str], start_after: int = 0, id_col:
 
 
 def assign_ids_counted(df: DataFrame, order_by: list[str], start_after: int = 0, id_col: str = "id",
-                       partitions: int | None = None) -> tuple[DataFrame, int]:
-    """assign_ids, also returning the number of rows (known from the partition counts)."""
+                       partitions: int | None = None, null_keys: list[str] | None = None) -> tuple[DataFrame, int, int]:
+    """assign_ids, also returning the number of rows and of rows with a NULL in null_keys.
+
+    Both counts come from the per-partition count job the assignment runs anyway.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright("_mid", _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)
-    counts = dict(tagged.groupBy(part.alias("p")).count().collect())
+    has_null = F.lit(False)
+    for c in null_keys or []:
+        has_null = has_null | F.col(c).isNull()
+    rows = tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n"), F.count_if(has_null).alias("nulls")).collect()
+    counts = {r["p"]: r["n"] for r in rows}
+    nulls = sum(r["nulls"] for r in rows)
     if not counts:
-        return tagged.select(F.lit(None).cast("bigint").alias(id_col), *df.columns).limit(0), 0
+        return tagged.select(F.lit(None).cast("bigint").alias(id_col), *df.columns).limit(0), 0, 0
     top = max(counts)
     sizes = [counts.get(p, 0) for p in range(top + 1)]
     offsets = [0] + list(accumulate(sizes))[:-1]
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), (part + 1).cast("int"))
     new_id = (F.lit(start_after).cast("bigint") + offset + local + 1).alias(id_col)
-    return tagged.select(new_id, *df.columns), sum(sizes)
+    return tagged.select(new_id, *df.columns), sum(sizes), nulls
