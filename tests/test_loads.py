@@ -76,3 +76,21 @@ def test_fact_rules(spark, work):
     assert warehouse.load_fact_from(batch2, work).inserted == 1
     assert warehouse.load_fact_from(batch2, work).inserted == 0
     assert sorted(r.month for r in read_report(spark, work, "fact_transactions").select("month").distinct().collect()) == ["2023-03"]
+
+
+def test_failed_run_then_rerun_keeps_dimension_ids(spark, data_root, work):
+    import os
+
+    from tapline.plans.pipeline import run_etl
+
+    spec = {"data_dir": os.path.join(data_root, "sf0.001"), "warehouse": work, "initial_load": False,
+            "strict_stock": True}
+    with pytest.raises(ValidationError):
+        run_etl(spark, spec)
+    before = {r.bar: r.id for r in read_report(spark, work, "bars").collect()}
+    assert before and read_report(spark, work, "fact_transactions").count() == 0
+    counts = {r.table: r.rows for r in run_etl(spark, dict(spec, strict_stock=False)).collect()}
+    after = {r.bar: r.id for r in read_report(spark, work, "bars").collect()}
+    assert after == before and counts["fact_transactions"] > 0
+    again = {r.table: r.inserted for r in run_etl(spark, dict(spec, strict_stock=False)).collect()}
+    assert set(again.values()) == {0}
