@@ -40,7 +40,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, each piece with its place in a training sequence."""
     pieces = packing.token_pieces(docs, queries.default_vocabulary(), queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS, docs.count())
+    # Groups hold the token ids here, so they are smaller than for lengths alone.
+    return packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS, docs.count(), group_size=4_000)
 
 
 STAGES = [
