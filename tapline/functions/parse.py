@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that is followed by an even number of double quotes lies outside any quoted field.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Private-use character that never occurs in the data; fields are cut at it.
 _FIELD_BREAK = "\ue000"
 
@@ -56,9 +54,10 @@ def split_fields(line: Column | str, sep: Column | str) -> Column:
     are split on every tab.
     """
     ln, sp = _col(line), _col(sep)
-    quoted = F.transform(
-        F.split(F.regexp_replace(ln, _COMMA_OUTSIDE_QUOTES, _FIELD_BREAK), _FIELD_BREAK, -1), unquote
-    )
+    # Cut at the quotes, every other part lies outside them; only the commas there end a field.
+    parts = F.transform(F.split(ln, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit(_FIELD_BREAK))).otherwise(part))
+    quoted = F.transform(F.split(F.array_join(parts, '"'), _FIELD_BREAK, -1), unquote)
     # Most lines hold no quote at all; those are cut at every comma without a regex.
     comma = F.when(F.instr(ln, '"') == 0, F.split(ln, ",", -1)).otherwise(quoted)
     tab = F.split(ln, "\t", -1)
@@ -66,8 +65,13 @@ def split_fields(line: Column | str, sep: Column | str) -> Column:
 
 
 def strftime_regex(fmt: Column | str) -> Column:
-    """Translate a strftime-style format of numeric directives into an anchored regex."""
-    out = _col(fmt)
+    """Translate a strftime-style format of numeric directives into an anchored regex.
+
+    All other characters stand for themselves. A format with another directive, or with two that touch, so
+    that their digits can't be told apart, raises an error when it is used.
+    """
+    out = F.when(_col(fmt).rlike("%[^YmdHMS]|%$|%.%"), F.raise_error(F.concat(F.lit("unreadable time format: "), _col(fmt))))
+    out = out.otherwise(F.regexp_replace(_col(fmt), r"([^%\w\s])", r"\\$1"))
     for directive, pattern in STRFTIME_FIELDS.items():
         out = F.replace(out, F.lit(directive), F.lit(pattern))
     return F.concat(F.lit("^"), out, F.lit("$"))

@@ -7,7 +7,7 @@ same sales contract as a till line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions.parse import parse_decimal, parse_iso_wallclock
@@ -15,23 +15,30 @@ from tapline.functions.text import title_case
 from tapline.operators.columns import compute_once
 from tapline.session import spread
 
-# Every field is read as text: a JSON number keeps its numeric text, a JSON string its content.
-BATCH_SCHEMA = "struct<location:string, sales:array<struct<sold_at:string, drink:string, amount:string>>>"
-
 # Reasons a sale element fails, in order; a body that cannot be read fails as body:shape.
 REASONS = ("time:not_null", "time:type", "drink:not_null", "amount:not_null", "amount:type", "amount:gt_0")
 
 
+def _text(value: Column, path: str) -> Column:
+    """A field's text if it is a JSON string, else NULL."""
+    is_string = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
+    return F.when(is_string, F.try_variant_get(value, path, "string"))
+
+
 def parsed_batches(pos_batches: DataFrame) -> DataFrame:
     """One row per landed batch with the parsed body and whether it holds a sales array."""
     parsed = compute_once(spread(pos_batches), ["batch_id", "bar", "sent_at", "received_at", "body"], {
-        "parsed": F.from_json("body", BATCH_SCHEMA),
-    })
+        # Text after the object would be ignored; as the only element of a list it makes the list invalid.
+        "listed": F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))),
+    }).withColumn("parsed", F.when(
+        F.try_variant_get("listed", "$[1]", "variant").isNull(), F.try_variant_get("listed", "$[0]", "variant")))
+    sales = F.try_variant_get("parsed", "$.sales", "variant")
+    is_array = F.coalesce(F.schema_of_variant(sales).startswith("ARRAY"), F.lit(False))
     return parsed.select(
         "batch_id", "bar", "sent_at", "received_at", "body",
-        F.col("parsed.location").alias("raw_location"),
-        F.col("parsed.sales").alias("sales"),
-        F.col("parsed.sales").isNotNull().alias("body_ok"),
+        _text(F.col("parsed"), "$.location").alias("raw_location"),
+        F.when(is_array, F.try_variant_get("parsed", "$.sales", "array<variant>")).alias("sales"),
+        is_array.alias("body_ok"),
     )
 
 
@@ -48,6 +55,8 @@ def body_rejects(pos_batches: DataFrame) -> DataFrame:
 def sale_records(pos_batches: DataFrame) -> DataFrame:
     """One row per sale element of a readable body, with check flags, parsed values and reason.
 
+    A drink that isn't a JSON string counts as missing; an amount is a JSON number or a string with one.
+
     Batches landed twice appear twice; callers that count deduplicate on batch_id.
     """
     sales = parsed_batches(pos_batches).where("body_ok").select(
@@ -56,13 +65,17 @@ def sale_records(pos_batches: DataFrame) -> DataFrame:
     fields = sales.select(
         "batch_id", "bar", "received_at", "pos",
         title_case("raw_location").alias("location"),
-        F.col("sale.sold_at").alias("time_text"),
-        F.col("sale.drink").alias("raw_drink"),
-        F.col("sale.amount").alias("amount_text"),
+        F.try_variant_get("sale", "$.sold_at", "string").alias("time_text"),
+        _text(F.col("sale"), "$.drink").alias("raw_drink"),
+        F.try_variant_get("sale", "$.amount", "string").alias("amount_text"),
+        F.schema_of_variant(F.try_variant_get("sale", "$.amount", "variant")).alias("amount_type"),
+        F.try_variant_get("sale", "$.amount", "double").alias("amount_number"),
     )
+    is_number = F.col("amount_type").rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    is_text = F.col("amount_type") == "STRING"
     fields = compute_once(fields, fields.columns, {
         "time": parse_iso_wallclock("time_text"),
-        "amount": parse_decimal("amount_text"),
+        "amount": F.when(is_number, F.col("amount_number")).when(is_text, parse_decimal("amount_text")),
         "drink": title_case("raw_drink"),
     })
     t, a = F.col("time"), F.col("amount")
