@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from tapline.operators.keys import assign_ids
 from tapline.session import broadcast_if_small
 
-MAX_PROPAGATION_ROUNDS = 200
-
 
 def _deletion_keys(ids: DataFrame, name: str) -> DataFrame:
     """Every (nid, len, pos, vkey): vkey hashes the name with the character at pos removed.
@@ -72,7 +70,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, node: str = "name") ->
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = nodes.select(F.col(node).alias("a")).distinct().withColumn("label", F.col("a"))
-    for _ in range(MAX_PROPAGATION_ROUNDS):
+    while True:
         incoming = both.join(labels.select(F.col("a").alias("b"), F.col("label").alias("l")), "b").groupBy("a").agg(
             F.min("l").alias("l"))
         stepped = labels.join(incoming, "a", "left").select(

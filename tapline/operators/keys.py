@@ -34,9 +34,8 @@ def assign_ids_counted(df: DataFrame, order_by: list[str], start_after: int = 0,
 
     Both counts come from the per-partition count job the assignment runs anyway.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # Without a fixed number, adaptive execution sizes the partitions from the data.
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order_by).sortWithinPartitions(*order_by)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright("_mid", _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)

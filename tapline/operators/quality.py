@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapline.session import new_work_dir
+
 log = logging.getLogger(__name__)
 
 # Largest number of summary rows a gate brings to the driver for its message.
@@ -52,12 +54,19 @@ def failure_counts(df: DataFrame, checks: list[Check], by: list[str]) -> DataFra
 
 
 def raise_if_failures(failures: DataFrame, by: list[str], source: str) -> None:
-    """Log a bounded summary of a failure table and raise ValidationError if it has rows."""
-    summary = failures.groupBy(*by).count().orderBy(F.col("count").desc()).limit(SUMMARY_LIMIT).collect()
-    if summary:
-        pairs = [tuple(r[c] for c in by) + (r["count"],) for r in summary]
-        log.error("Validation failed for %s: %s", source, pairs)
-        raise ValidationError(f"validation failed for {source}: {pairs}")
+    """Store the number of failures per group, log each and raise ValidationError if there are any.
+
+    The error names the stored table, which holds every failing group.
+    """
+    path = new_work_dir(failures.sparkSession, "validation-failures")
+    failures.groupBy(*by).count().write.parquet(path)
+    summary = failures.sparkSession.read.parquet(path)
+    groups = 0
+    for row in summary.toLocalIterator():
+        log.error("Validation failed for %s: %s", source, tuple(row))
+        groups += 1
+    if groups:
+        raise ValidationError(f"validation failed for {source}: {groups} groups of {by}, listed in {path}")
 
 
 def require_not_null(df: DataFrame, columns: list[str], table: str) -> None:

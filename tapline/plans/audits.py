@@ -161,11 +161,17 @@ def file_audit(till_records: DataFrame, feed_files: DataFrame) -> DataFrame:
 
 
 def late_file_list(till_records: DataFrame, feed_files: DataFrame, hours: int = 72) -> DataFrame:
+    """Files that arrived more than hours after their last sale."""
+    return file_delays(till_records, feed_files).where(F.col("delay_hours") > hours)
+
+
+def file_delays(till_records: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Each file's last sale and how many hours later the file arrived."""
     last = till_records.where("passes").groupBy("file_id").agg(F.max("time").alias("last_sale"))
     files = feed_files.select("file_id", title_case("location").alias("location"), "received_at")
     delay = F.floor(_seconds_between("received_at", "last_sale") / 3600).cast("bigint")
     return files.join(last, "file_id").select("file_id", "location", "last_sale", "received_at",
-                                              delay.alias("delay_hours")).where(F.col("delay_hours") > hours)
+                                              delay.alias("delay_hours"))
 
 
 def _seconds_between(later: str, earlier: str):
@@ -258,14 +264,14 @@ def scd2_versions(stock_stage: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_scd2(history: DataFrame, stock_stage: DataFrame) -> DataFrame:
-    """Merge new counts into a stored history, closing superseded versions.
+def merge_counts(counts: DataFrame, stock_stage: DataFrame) -> DataFrame:
+    """Merge new counts into the stored ones; scd2_versions of the result is the merged history.
 
-    The stored versions are expanded back to their change points, combined with the new
-    counts and re-versioned, so replaying counts already merged changes nothing.
+    Every count is kept, also one that repeats the stock before it: a late count that falls between two
+    equal ones opens a version of its own and the later of the two another. Merging a count again
+    changes nothing.
     """
-    stored = history.select("bar", "glass_type", "stock", F.col("valid_from").alias("counted_at"))
-    return scd2_versions(stored.unionByName(stock_stage.select("bar", "glass_type", "stock", "counted_at")))
+    return stock_series(counts.unionByName(stock_stage.select("bar", "glass_type", "counted_at", "stock")))
 
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
@@ -280,9 +286,11 @@ def _menu_drinks(spark, data_dir):
 
 
 def sales_validation_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    report = sales_failures(staging.till_records(spark, data_dir), read_table(spark, data_dir, "pos_batches"))
-    rows = report.orderBy(F.col("failures").desc()).limit(50).collect()
-    for r in rows:
+    """Store the report, log every failing check and return the stored report; strict raises if there are any."""
+    path = f"{new_work_dir(spark, 'validation')}/sales_failures"
+    write_table(sales_failures(staging.till_records(spark, data_dir), read_table(spark, data_dir, "pos_batches")), path)
+    report = spark.read.parquet(path)
+    for r in report.toLocalIterator():
         log.warning("Sales check failed: %s %s:%s x%d", r["location"], r["column_name"], r["check_name"], r["failures"])
     if strict:
         raise_if_failures(report, ["location", "column_name", "check_name"], "sales")
@@ -364,16 +372,15 @@ def stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history in two merges (counts before and after the midpoint of the period),
-    storing it in between, as repeated runs would; the result equals a single full build."""
+    storing the counts in between, as repeated runs would; the result equals a single full build."""
     stage = _stock_stage(spark, data_dir)
     bounds = stage.agg(F.min("counted_at").alias("lo"), F.max("counted_at").alias("hi")).first()
     work = new_work_dir(spark, "scd2")
-    empty = scd2_versions(stage.limit(0))
     if bounds["lo"] is None:
-        return empty
+        return scd2_versions(stage)
     mid = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
     cut = F.lit(mid.isoformat(sep=" ")).cast("timestamp_ntz")
-    write_table(merge_scd2(empty, stage.where(F.col("counted_at") < cut)), f"{work}/v1")
-    stored = spark.read.parquet(f"{work}/v1")
-    write_table(merge_scd2(stored, stage.where(F.col("counted_at") >= cut)), f"{work}/v2")
-    return spark.read.parquet(f"{work}/v2")
+    write_table(stock_series(stage.where(F.col("counted_at") < cut)), f"{work}/counts1")
+    stored = spark.read.parquet(f"{work}/counts1")
+    write_table(merge_counts(stored, stage.where(F.col("counted_at") >= cut)), f"{work}/counts2")
+    return scd2_versions(spark.read.parquet(f"{work}/counts2"))

@@ -1,10 +1,11 @@
 """Forecasts and segments for staffing, stock and menu planning.
 
 The forecasts are seasonal averages: the expected sales of a (weekday, hour) slot are the mean
-of that slot over the last few weeks, counting hours without sales as zero. They are computed
+of that slot over all weeks, counting hours without sales as zero. A week's weight halves every few
+weeks of age, and weeks before a bar's first sale don't count. They are computed
 from per-hour counts, so the work after the first aggregation is bounded by bars x hours.
 Segments cluster bars with MLlib's distributed k-means on their weekday-hour sales shares and
-their mix of the most sold drinks.
+their mix of drinks, hashed to a fixed number of features.
 """
 
 from __future__ import annotations
@@ -24,24 +25,26 @@ def _slot(ts: str) -> F.Column:
     return ((F.dayofweek(ts) + 5) % 7) * 24 + F.hour(ts)
 
 
-def _history_start(end_col: str, weeks: int) -> F.Column:
-    """The hour that starts the `weeks` full weeks ending at end_col (inclusive)."""
-    return F.col(end_col) - F.make_dt_interval(F.lit(weeks * 7), F.lit(0), F.lit(0), F.lit(0)) + F.make_dt_interval(
-        F.lit(0), F.lit(1), F.lit(0), F.lit(0))
+def _week_weights(day: F.Column, first_day: F.Column, last_day: F.Column, half_life: float) -> tuple[F.Column, F.Column]:
+    """The weight of a day's week, and the sum of the weights of all weeks from first_day to last_day."""
+    decay = 0.5 ** (1 / half_life)
+    age, weeks = (F.floor(F.datediff(last_day, since) / 7) for since in (day, first_day))
+    return F.pow(F.lit(decay), age), (1 - F.pow(F.lit(decay), weeks + 1)) / (1 - decay)
 
 
-def slot_means(sales: DataFrame, weeks: int = 8) -> DataFrame:
-    """Per location and weekday-hour slot: mean sales per hour over its last `weeks` weeks."""
+def slot_means(sales: DataFrame, half_life: float = 4) -> DataFrame:
+    """Per location and weekday-hour slot: mean sales per hour, recent weeks counting most."""
     hourly = sales.groupBy("location", truncate_hour("time").alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
-    ends = hourly.groupBy("location").agg(F.max("hour_start").alias("last_hour"))
-    recent = hourly.join(ends, "location").where(F.col("hour_start") >= _history_start("last_hour", weeks))
-    return recent.groupBy("location", _slot("hour_start").alias("slot")).agg(
-        (F.sum("n") / F.lit(float(weeks))).alias("mean_sales"))
+    ends = hourly.groupBy("location").agg(
+        F.min("hour_start").cast("date").alias("first_day"), F.max("hour_start").cast("date").alias("last_day"))
+    weight, total = _week_weights(F.col("hour_start").cast("date"), F.col("first_day"), F.col("last_day"), half_life)
+    return hourly.join(ends, "location").groupBy("location", _slot("hour_start").alias("slot")).agg(
+        (F.sum(F.col("n") * weight) / F.first(total)).alias("mean_sales"))
 
 
-def hourly_forecast(sales: DataFrame, weeks: int = 8) -> DataFrame:
+def hourly_forecast(sales: DataFrame, half_life: float = 4) -> DataFrame:
     """Expected sales of every hour of the week after the data ends, per location."""
-    means = slot_means(sales, weeks)
+    means = slot_means(sales, half_life)
     last = sales.agg(F.max("time")).first()[0]
     if last is None:
         return sales.select("location").limit(0).select(
@@ -62,16 +65,17 @@ def hourly_forecast(sales: DataFrame, weeks: int = 8) -> DataFrame:
     )
 
 
-def bar_features(sales: DataFrame, top_drinks: int = 20) -> DataFrame:
-    """Per location: the share of its sales in each weekday-hour slot and in each top drink."""
+def bar_features(sales: DataFrame, drink_groups: int = 64) -> DataFrame:
+    """Per location: the share of its sales in each weekday-hour slot and in each group of drinks by hash."""
     totals = sales.groupBy("location").agg(F.count(F.lit(1)).alias("total"))
     per_slot = sales.select("location", _slot("time").alias("slot")).groupBy("location").pivot(
         "slot", list(range(HOURS_PER_WEEK))).count()
-    top = [r[0] for r in sales.groupBy("drink").count().orderBy(F.col("count").desc(), F.col("drink")).limit(top_drinks).collect()]
-    per_drink = sales.where(F.col("drink").isin(top)).groupBy("location").pivot("drink", top).count()
+    groups = [f"d{i}" for i in range(drink_groups)]
+    group = F.concat(F.lit("d"), F.pmod(F.xxhash64("drink"), F.lit(drink_groups)))
+    per_drink = sales.select("location", group.alias("drink")).groupBy("location").pivot("drink", groups).count()
     feats = totals.join(per_slot, "location", "left").join(per_drink, "location", "left")
     slot_cols = [F.coalesce(F.col(f"`{s}`"), F.lit(0)) / F.col("total") for s in range(HOURS_PER_WEEK)]
-    drink_cols = [F.coalesce(F.col(f"`{d}`"), F.lit(0)) / F.col("total") for d in top]
+    drink_cols = [F.coalesce(F.col(f"`{d}`"), F.lit(0)) / F.col("total") for d in groups]
     return feats.select("location", "total", F.array(*(slot_cols + drink_cols)).alias("features"))
 
 
@@ -98,14 +102,14 @@ def segments(sales: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     )
 
 
-def glass_needs(fact: DataFrame, stock_stage: DataFrame, weeks: int = 8, spare: float = 0.2) -> DataFrame:
+def glass_needs(fact: DataFrame, stock_stage: DataFrame, half_life: float = 4, spare: float = 0.2) -> DataFrame:
     """Per bar and glass: forecast drinks served in it next week and on its busiest weekday,
     the latest counted stock, and the stock needed to cover the busiest day with a spare share."""
     daily = fact.groupBy("bar", "glass", F.col("date").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    ends = daily.groupBy("bar").agg(F.max("day").alias("last_day"))
-    recent = daily.join(ends, "bar").where(F.col("day") > F.date_sub("last_day", weeks * 7))
-    by_weekday = recent.groupBy("bar", "glass", F.dayofweek("day").alias("dow")).agg(
-        (F.sum("n") / F.lit(float(weeks))).alias("mean_day"))
+    ends = daily.groupBy("bar").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    weight, total = _week_weights(F.col("day"), F.col("first_day"), F.col("last_day"), half_life)
+    by_weekday = daily.join(ends, "bar").groupBy("bar", "glass", F.dayofweek("day").alias("dow")).agg(
+        (F.sum(F.col("n") * weight) / F.first(total)).alias("mean_day"))
     forecast = by_weekday.groupBy("bar", "glass").agg(
         F.sum("mean_day").alias("forecast_week_sales"), F.max("mean_day").alias("forecast_peak_day_sales"))
     latest = stock_stage.groupBy("bar", F.col("glass_type").alias("glass")).agg(

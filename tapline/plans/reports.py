@@ -350,6 +350,52 @@ def new_drinks(responses: DataFrame, sales: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 
+def batch_latency(pos_batches: DataFrame) -> DataFrame:
+    """Per bar: number of API batches and exact quantiles of the whole seconds from sending to receipt.
+
+    Batches are first counted by latency, so a bar's quantiles follow from its distinct latencies.
+    """
+    quantiles = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99, "p999_seconds": 0.999}
+    latency = F.floor((F.unix_micros(F.col("received_at").cast("timestamp"))
+                       - F.unix_micros(F.col("sent_at").cast("timestamp"))) / 1_000_000).cast("bigint")
+    counts = (
+        pos_batches.dropDuplicates(["batch_id"]).groupBy(title_case("bar").alias("bar"), latency.alias("seconds"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    upwards = Window.partitionBy("bar").orderBy("seconds")
+    ranked = counts.withColumn("so_far", F.sum("n").over(upwards)).withColumn("all", F.sum("n").over(Window.partitionBy("bar")))
+    # The smallest latency that at least a share q of the batches doesn't exceed; thousandths keep it exact.
+    picks = [F.min(F.when(F.col("so_far") * 1000 >= F.col("all") * round(q * 1000), F.col("seconds"))).alias(name)
+             for name, q in quantiles.items()]
+    return ranked.groupBy("bar").agg(
+        F.sum("n").alias("batches"), F.min("seconds").alias("min_seconds"), *picks, F.max("seconds").alias("max_seconds"))
+
+
+def price_changes(sales: DataFrame, least_run: int = 3) -> DataFrame:
+    """When the usual amount of a drink changed at a bar.
+
+    A run of at least least_run successive sales with one amount sets the usual amount; shorter ones, such as
+    rounds of several drinks or keying errors, don't.
+    """
+    along = Window.partitionBy("location", "drink").orderBy("time", "amount")
+    starts = sales.withColumn("before", F.lag("amount").over(along)).withColumn(
+        "run", F.sum(F.when(F.col("before") == F.col("amount"), 0).otherwise(1)).over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = starts.groupBy("location", "drink", "run").agg(
+        F.min("time").alias("changed_at"), F.first("amount").alias("amount"), F.count(F.lit(1)).alias("n")
+    ).where(F.col("n") >= least_run)
+    usual = runs.withColumn("previous_amount", F.lag("amount").over(Window.partitionBy("location", "drink").orderBy("run")))
+    return usual.where(F.col("previous_amount").isNull() | (F.col("previous_amount") != F.col("amount"))).select(
+        "location", "drink", "changed_at", F.col("changed_at").cast("date").alias("changed_on"), "previous_amount", "amount")
+
+
+def pos_batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_latency(read_table(spark, data_dir, "pos_batches"))
+
+
+def drink_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_changes(staging.conformed_sales(spark, data_dir))
+
+
 def hourly_revenue_by_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_revenue(staging.conformed_sales(spark, data_dir))
 

@@ -8,10 +8,7 @@ the fact table is partitioned by month so that a load reads back only the months
 
 from __future__ import annotations
 
-import logging
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.functions.dates import date_dim
@@ -19,12 +16,12 @@ from tapline.operators.merge import LoadResult, insert_if_absent, read_report
 from tapline.operators.quality import ValidationError
 from tapline.plans import staging
 from tapline.session import broadcast_if_small, new_work_dir
-from tapline.sinks.tables import stage_replace
+from tapline.sinks.tables import new_snapshot_id, stage_replace, write_table
 from tapline.sources.landing import read_table
 
-log = logging.getLogger(__name__)
-
 FACT_DECIMAL = "decimal(18,2)"
+# Amounts from here on don't fit the fact's decimals; such sales are keying errors and are set aside.
+MAX_AMOUNT = 1e15
 
 # Largest dimension that is broadcast to the fact join; beyond it the join shuffles.
 MAX_BROADCAST_DIMENSION_ROWS = 5_000_000
@@ -75,9 +72,10 @@ def load_bar_stock_from(stock_stage: DataFrame, root: str, strict: bool = True)
     resolved = resolve_stock(stock_stage, read_report(spark, root, "bars"), read_report(spark, root, "glasses"))
     unresolved = resolved.where(F.col("bar_id").isNull() | F.col("glass_id").isNull())
     if strict:
-        sample = unresolved.select("bar", "glass_type").distinct().limit(20).collect()
-        if sample:
-            raise ValidationError(f"bar_stock: unknown bar or glass for {[tuple(r) for r in sample]}")
+        rejects = stage_replace(unresolved, f"{root}/bar_stock_rejects")
+        count = rejects.count()
+        if count:
+            raise ValidationError(f"bar_stock: unknown bar or glass in {count} rows, stored in {root}/bar_stock_rejects")
     ok = resolved.where(F.col("bar_id").isNotNull() & F.col("glass_id").isNotNull())
     existing = read_report(spark, root, "bar_stock").select("bar_id", "glass_id")
     fresh = ok.join(existing, ["bar_id", "glass_id"], "left_anti")
@@ -105,13 +103,17 @@ def resolve_sales(sales: DataFrame, bars: DataFrame, cocktails: DataFrame) -> Da
 
 def fact_rows(sales: DataFrame, bars: DataFrame, cocktails: DataFrame) -> DataFrame:
     """The fact rows a load derives from sales: bar_id, cocktail_id, date, amount, month."""
-    return resolve_sales(sales, bars, cocktails).select(
+    return resolve_sales(sales.where(F.abs("amount") < MAX_AMOUNT), bars, cocktails).select(
         "bar_id", "cocktail_id", F.col("time").alias("date"),
         F.col("amount").cast(FACT_DECIMAL).alias("amount"),
-        F.date_format(F.col("time").cast("date"), "yyyy-MM").alias("month"),
+        _month("time").alias("month"),
     )
 
 
+def _month(time: str) -> Column:
+    return F.date_format(F.col(time).cast("date"), "yyyy-MM")
+
+
 def match_report(sales: DataFrame, bars: DataFrame, cocktails: DataFrame) -> DataFrame:
     """One row of counts: sales, dropped for an unknown bar or drink, and extra rows from drinks
     listed under several glasses."""
@@ -122,6 +124,7 @@ def match_report(sales: DataFrame, bars: DataFrame, cocktails: DataFrame) -> Dat
     matched = F.col("_bar").isNotNull() & F.col("glasses").isNotNull()
     return tagged.agg(
         F.count(F.lit(1)).alias("sales"),
+        F.count_if(F.abs("amount") >= MAX_AMOUNT).alias("dropped_amount_too_large"),
         F.count_if(F.col("_bar").isNull()).alias("dropped_unknown_bar"),
         F.count_if(F.col("_bar").isNotNull() & F.col("glasses").isNull()).alias("dropped_unlisted_drink"),
         F.coalesce(F.sum(F.when(matched, F.col("glasses") - 1)), F.lit(0)).alias("extra_rows_multi_glass"),
@@ -131,24 +134,26 @@ def match_report(sales: DataFrame, bars: DataFrame, cocktails: DataFrame) -> Dat
 def load_fact_from(sales: DataFrame, root: str) -> LoadResult:
     """Insert-if-absent load of the sales fact on (bar_id, cocktail_id, date).
 
-    Only the target's months that the batch touches are read, through partition pruning.
+    The sales are staged once under root and read from there. Only the target's months that they fall in are
+    read, through partition pruning. Sales with too large an amount go to fact_rejects; fact_load_counts
+    gets a row with the numbers of sales loaded, dropped and multiplied.
     """
     spark = sales.sparkSession
     bars, cocktails = read_report(spark, root, "bars"), read_report(spark, root, "cocktails")
-    batch = sales.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = match_report(batch, bars, cocktails).first().asDict()
-        log.info("Fact load: %s", report)
-        rows = fact_rows(batch, bars, cocktails)
-        months = [r[0] for r in rows.select("month").distinct().collect()]
-        return insert_if_absent(
-            rows, root, "fact_transactions", ["bar_id", "cocktail_id", "date"],
-            order_by=["bar_id", "cocktail_id", "date", "amount"],
-            target_filter=F.col("month").isin(months),
-            not_null=["bar_id", "cocktail_id", "date", "amount"],
-        )
-    finally:
-        batch.unpersist()
+    staged = f"{root}/_fact_loads/{new_snapshot_id()}"
+    write_table(sales, staged)
+    batch = spark.read.schema(sales.schema).parquet(staged)
+    report = match_report(batch, bars, cocktails)
+    write_table(report, f"{root}/fact_load_counts", mode="append")
+    write_table(batch.where(F.abs("amount") >= MAX_AMOUNT).withColumn("reason", F.lit("amount:too_large")),
+                f"{root}/fact_rejects", mode="append")
+    months = [r[0] for r in batch.select(_month("time")).distinct().collect()]
+    return insert_if_absent(
+        fact_rows(batch, bars, cocktails), root, "fact_transactions", ["bar_id", "cocktail_id", "date"],
+        order_by=["bar_id", "cocktail_id", "date", "amount"],
+        target_filter=F.col("month").isin(months),
+        not_null=["bar_id", "cocktail_id", "date", "amount"],
+    )
 
 
 def fact_with_names(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +186,7 @@ def named_fact(sales: DataFrame, stock_stage: DataFrame, responses: DataFrame) -
     """
     bars = broadcast_if_small(stock_stage.select(F.col("bar").alias("location")).distinct())
     menu = broadcast_if_small(menu_dimension(responses), MAX_BROADCAST_DIMENSION_ROWS)
-    return sales.join(bars, "location").join(menu, "drink").select(
+    return sales.where(F.abs("amount") < MAX_AMOUNT).join(bars, "location").join(menu, "drink").select(
         F.col("location").alias("bar"), "glass", "drink", F.col("time").alias("date"),
         F.col("amount").cast(FACT_DECIMAL).alias("amount"),
     )
