@@ -54,7 +54,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], sample_r
     """
     labels = labels.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).select("doc_id", "domain")
     rate = sample_rows / max(1, labels.count())
-    sample = stored(labels.where(F.rand(seed) < rate).dropDuplicates(["doc_id"]), "labelled")
+    known = docs.select("doc_id").distinct()
+    sample = stored(labels.where(F.rand(seed) < rate).dropDuplicates(["doc_id"]).join(known, "doc_id", "left_semi"), "labelled")
     present = sorted(domains.index(r.domain) for r in sample.select("domain").distinct().collect())
     if len(present) < 2:
         return DomainModel(domains, present or list(range(len(domains))), None)
