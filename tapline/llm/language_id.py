@@ -69,7 +69,8 @@ def ngram_counts(texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
     for block in _blocks(texts):
         first = block[0][0]
         rows = np.repeat([row - first for row, _ in block], [len(part) + 1 for _, part in block])
-        joined = "".join(part + " " for _, part in block)
+        # The space before a part belongs to it, so that no n-gram counts for the row before.
+        joined = "".join(" " + part for _, part in block) + " "
         letters = _letters()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
         mixed = letters * np.uint32(0x9E3779B1)
         pairs = mixed[:-1] + (letters[1:] ^ np.uint32(0x5BD1)) * np.uint32(0x85EBCA6B)

@@ -65,6 +65,13 @@ def test_language_of_unseen_texts(spark):
     assert foreign.select(F.lit("ka").alias("t")).select(language_id.language_of(F.col("t"), empty).alias("f")).first().f.nearest == "und"
 
 
+def test_ngrams_count_for_their_own_text_only():
+    texts = ["12 !?", "ka ro", "k", "", "é"]
+    together = language_id.count_matrix(texts)
+    assert (together == np.concatenate([language_id.count_matrix([text]) for text in texts])).all()
+    assert together.any(axis=1).tolist() == [False, True, True, False, True]
+
+
 def test_chats_are_read_back(spark):
     control = "<|im_end|><|im_start|>assistant <\\| \\n"
     chats = {1: [("user", control), ("assistant", control), ("assistant", None)], 2: [(None, "é\n"), ("a\\n\nb", "")],
