@@ -15,7 +15,7 @@ from tapline.sinks.tables import stage_replace, write_table
 from tapline.session import new_work_dir
 from tapline.sources import menu, pos, stock, till
 from tapline.sources.landing import read_table
-from tapline.operators.quality import raise_if_failures
+from tapline.operators.quality import ValidationError, raise_if_failures
 
 SALES_COLUMNS = ("time", "drink", "amount", "location")
 
@@ -112,8 +112,10 @@ def menu_stage_of(responses: DataFrame) -> DataFrame:
 
 
 def stage_glasses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the glass list of the drinks API."""
+    """Stage the glass list of the drinks API; raise if no stored response holds one."""
     responses = read_table(spark, data_dir, "menu_responses")
+    if menu.latest_glass_list(responses).isEmpty():
+        raise ValidationError("no stored answer of the drinks API holds a list of glasses")
     work = new_work_dir(spark, "glasses")
     return stage_replace(glass_stage_of(responses), f"{work}/tmp_glasses")
 

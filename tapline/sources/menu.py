@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapline.operators.quality import raise_if_failures
+
 LIST_ENDPOINT = "list_glasses"
 DRINKS_ENDPOINT = "drinks_by_glass"
 
@@ -46,6 +48,13 @@ def response_checks(responses: DataFrame) -> DataFrame:
     )
 
 
+def require_answers(responses: DataFrame) -> None:
+    """Raise unless every response can be used and every glass list holds an array."""
+    reason = F.coalesce("reason", F.when((F.col("endpoint") == LIST_ENDPOINT) & ~F.col("drinks_is_array"), "no_drinks"))
+    failed = response_checks(responses).withColumn("reason", reason).where("reason IS NOT NULL")
+    raise_if_failures(failed, ["endpoint", "reason"], "the drinks API")
+
+
 def latest_glass_list(responses: DataFrame) -> DataFrame:
     """The latest list call with status 200 whose body holds a drinks array (one row, or none)."""
     usable = response_checks(responses.where(F.col("endpoint") == LIST_ENDPOINT)).where(

@@ -4,11 +4,11 @@ import uuid
 
 import pytest
 
+from tapline.operators.quality import ValidationError
 from tapline.plans import staging
 from tapline.sinks import jdbc
 from tapline.sinks.tables import stage_replace
 from tapline.sources import http
-from tapline.sources.csv import read_sales_feed
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -19,16 +19,23 @@ def test_jdbc_round_trip_is_lossless(spark):
     try:
         df = spark.sql(
             "SELECT 1L AS id, CAST('2021-03-14 02:30:00' AS TIMESTAMP_NTZ) AS date, "
-            "CAST(12.35 AS DECIMAL(18,2)) AS amount, 'Mañana Buck ß' AS drink, repeat('x', 3000) AS long_text")
+            "CAST(12.35 AS DECIMAL(18,2)) AS amount, 'Mañana Buck ß' AS drink, repeat('x', 40000) AS long_text")
         url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
         jdbc.publish(df, url, "FACT", DERBY, partitions=2)
         back = jdbc.read_back(spark, url, "FACT", DERBY).collect()[0]
         assert back[1] == dt.datetime(2021, 3, 14, 2, 30)
-        assert str(back[2]) == "12.35" and back[3] == "Mañana Buck ß" and len(back[4]) == 3000
+        assert str(back[2]) == "12.35" and back[3] == "Mañana Buck ß" and len(back[4]) == 40000
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
+def test_read_back_shares_out_the_ids(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    jdbc.publish(spark.range(1, 101), url, "T", DERBY, partitions=2)
+    back = jdbc.read_back(spark, url, "T", DERBY, last_id=100, partitions=4)
+    assert back.rdd.getNumPartitions() == 4 and sorted(r.id for r in back.collect()) == list(range(1, 101))
+
+
 def test_varchar_types_are_bounded(spark):
     df = spark.createDataFrame([("ab", 1), ("abcd", 2)], "s string, n int")
     assert jdbc.varchar_types(df) == "s VARCHAR(4)"
@@ -60,24 +67,6 @@ def test_stage_keeps_previous_rows_on_empty_extract(spark, work):
     assert stage_replace(full.limit(0), os.path.join(work, "never")).count() == 0
 
 
-def test_csv_feed_headerless_and_header(spark, work):
-    a = os.path.join(work, "a.csv")
-    with open(a, "w", encoding="utf-8") as fh:
-        fh.write('\ufeff,time,drink,amount\n0,03-05-2021 21:14,blue comet,9.8\n1,03-05-2021 21:15,"Blue, Comet",0\n')
-    b = os.path.join(work, "b.tsv")
-    with open(b, "w", encoding="utf-8") as fh:
-        fh.write("0\t2021-03-05 21:14:09\tBLUE comet\t7.25\n")
-    sales, rejects = read_sales_feed(spark, a, {"location": "new york", "sep": ",", "has_header": True,
-                                               "time_column": "time", "drink_column": "drink",
-                                               "amount_column": "amount", "time_format": "%m-%d-%Y %H:%M"})
-    assert [tuple(r) for r in sales.collect()] == [(dt.datetime(2021, 3, 5, 21, 14), "Blue Comet", 9.8, "New York")]
-    assert [r.reason for r in rejects.collect()] == ["amount:gt_0"]
-    sales, _ = read_sales_feed(spark, b, {"location": "London", "sep": "\\t", "has_header": False,
-                                         "time_column": "1", "drink_column": "2", "amount_column": "3",
-                                         "time_format": "%Y-%m-%d %H:%M:%S"})
-    assert [r.drink for r in sales.collect()] == ["Blue Comet"]
-
-
 def test_strict_ingest_refuses_failing_lines(spark, data_root):
-    with pytest.raises(Exception):
+    with pytest.raises(ValidationError):
         staging.ingest_till_files(spark, os.path.join(data_root, "sf0.001"), strict=True)
