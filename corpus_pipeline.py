@@ -19,10 +19,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies; rows without doc_id stay."""
+    """Keep the document with the smallest doc_id of each group of near copies, once if its row is repeated.
+
+    Rows without doc_id stay. If different texts share a doc_id, they stay as long as one of them is first of its group.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    dropped = stored(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("first"), F.count("*").alias("rows"))
+    special = stored(ids.where("NOT first OR rows > 1"), "near-duplicates")
+    once = docs.join(special, "doc_id", "left_anti").select(docs.columns)
+    repeated = special.where("first").select("doc_id")
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +50,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Token ids of all documents, each piece with its place in a training sequence."""
     pieces = packing.token_pieces(docs, queries.default_vocabulary(), queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT)
     # Groups hold the token ids here, so they are smaller than for lengths alone.
-    return packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS, docs.count(), group_size=4_000)
+    return packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS, packing.corpus_size(docs), group_size=16_000_000)
 
 
 STAGES = [

@@ -176,16 +176,22 @@ def pack_lengths(lengths: list[int], capacity: int, rounds: int = 20) -> tuple[l
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, documents: int, group_size: int = 20_000) -> DataFrame:
-    """Add sequence_id and offset to pieces (doc_id, piece, length and any other columns).
+def corpus_size(docs: DataFrame) -> int:
+    """Bytes of all texts, with a thousand more for each document: bounds both the tokens and the pieces."""
+    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1000))).first()[0] or 0
 
-    documents is the number of documents that the pieces come from. Pieces are dealt by hash to groups
-    of about group_size documents, each packed on its own; a group leaves a few sequences unfilled at
-    most. Full pieces make up their own sequences. Every column of pieces is kept, so pass narrow ones
+
+def pack_pieces(pieces: DataFrame, capacity: int, size: int, group_size: int = 80_000_000) -> DataFrame:
+    """Add sequence_id and offset to pieces (length and any other columns).
+
+    size is the corpus_size of the documents that the pieces come from. Pieces are dealt by hash to groups
+    that stand for about group_size of it, each packed on its own; a group leaves a few sequences unfilled at
+    most. The hash takes all columns, so that many pieces of one doc_id, or of none, fall into different groups.
+    Full pieces make up their own sequences. Every column of pieces is kept, so pass narrow ones
     unless the sequences themselves are wanted.
     """
-    groups = max(1, -(-documents // group_size))
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    groups = max(1, -(-size // group_size))
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

@@ -56,7 +56,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     pieces = packing.token_pieces(docs, default_vocabulary(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").withColumn("length", F.col("length").cast("long"))
-    return packing.pack_pieces(narrow, SEQUENCE_TOKENS, docs.count())
+    return packing.pack_pieces(narrow, SEQUENCE_TOKENS, packing.corpus_size(docs))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

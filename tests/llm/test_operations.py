@@ -108,7 +108,7 @@ def test_quality_measures_and_hosts(spark, docs, texts):
 def test_packed_pieces_hold_the_documents(docs, texts):
     vocabulary = queries.default_vocabulary()
     tokenizer = Tokenizer.from_file(vocabulary)
-    pieces = packing.pack_pieces(packing.token_pieces(docs, vocabulary, 64, 2), 64, docs.count()).collect()
+    pieces = packing.pack_pieces(packing.token_pieces(docs, vocabulary, 64, 2), 64, packing.corpus_size(docs), group_size=30_000).collect()
     found = {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.piece)):
         assert p.start == len(found.setdefault(p.doc_id, [])) and (p.piece == 0 or p.length == 64)
@@ -201,6 +201,15 @@ def test_rates_meet_the_targets(spark):
     assert mixing.mix_to_targets(docs, labels.limit(0), {"a": 0.5, "b": 0.5}).where("rate = 1").count() == 402
 
 
+def test_one_document_of_each_group_stays(spark):
+    rng = random.Random(8)
+    a, b, c = (sentence(80, rng, LANGUAGES["xx"]) for _ in range(3))
+    # Repeated rows, a doc_id with two texts and a row without one.
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, a), (4, b), (5, c), (None, c)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(r) for r in kept.collect()} == {(1, a), (3, b), (3, a), (5, c), (None, c)} and kept.count() == 5
+
+
 def test_stages_run_on_odd_documents(spark, docs, work):
     docs.select("doc_id").withColumns({"quality": F.lit(1), "toxic": (F.col("doc_id") % 5 == 0).cast("int")}).write.parquet(f"{work}/labels.parquet")
     docs = docs.drop("kept")
