@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 # How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TOKENS_AT_ONCE = 500_000  # a batch of pieces is handed on at this size
 PIECES_SCHEMA = "doc_id long, piece int, start long, length int, ids binary"
 
 
@@ -54,21 +55,29 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int, end_id: int)
     full pieces from the end, so only the first can be shorter. vocabulary is a file that every executor has.
     """
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
+            ["doc_id", "piece", "start", "length", "ids"],
+        )
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_tokenizer(vocabulary)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            rows, tokens = [], 0
+            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                 bounds = [0, *range(len(ids) % max_tokens or max_tokens, len(ids) + 1, max_tokens)]
                 bounds = bounds if bounds[-1] == len(ids) else [0, len(ids)]
-                rows += [(doc_id, piece, a, b - a, ids[a:b].tobytes())
+                rows += [(doc_id.as_py(), piece, a, b - a, ids[a:b].tobytes())
                          for piece, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary()), strict=True
-                )], ["doc_id", "piece", "start", "length", "ids"],
-            )
+                tokens += len(ids)
+                if tokens >= TOKENS_AT_ONCE:
+                    yield batch_of(rows)
+                    rows, tokens = [], 0
+            if rows:
+                yield batch_of(rows)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES_SCHEMA)
 
