@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.operators.keys import assign_ids
-from tapline.session import broadcast_if_small
+from tapline.session import broadcast_if_small, checkpointed
 
 
 def _deletion_keys(ids: DataFrame, name: str) -> DataFrame:
@@ -111,8 +111,8 @@ def nearest_by_edit_distance(queries: DataFrame, targets: DataFrame, query: str
     itself. Queries with no target at all are absent.
     """
     norm = key or (lambda c: c)
-    q = queries.select(query).distinct().select(query, norm(F.col(query)).alias("_qk")).withColumn(
-        "_ql", F.length("_qk")).checkpoint()
+    q = checkpointed(queries.select(query).distinct().select(query, norm(F.col(query)).alias("_qk")).withColumn(
+        "_ql", F.length("_qk")))
     t = targets.select(target).distinct().select(target, norm(F.col(target)).alias("_tk")).withColumn(
         "_tl", F.length("_tk")).checkpoint()
     stats = t.agg(F.max("_tl").alias("m"), F.count(F.lit(1)).alias("n")).first()

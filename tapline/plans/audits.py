@@ -16,7 +16,7 @@ from tapline.functions.text import title_case
 from tapline.operators.fuzzy import nearest_by_edit_distance, one_edit_groups
 from tapline.operators.quality import Check, failure_counts, raise_if_failures
 from tapline.plans import staging, warehouse
-from tapline.session import broadcast_if_small, new_work_dir
+from tapline.session import broadcast_if_small, checkpointed, new_work_dir
 from tapline.sinks.tables import write_table
 from tapline.sources import menu as menu_source
 from tapline.sources import pos, stock, till
@@ -187,11 +187,11 @@ def resent_file_list(till_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Files whose (line_no, line) content equals that of an earlier file of the same location.
 
     Content is compared by an order-independent fingerprint (line count and sums of two
-    31-bit parts of a 64-bit hash over the distinct lines), then confirmed line by line.
+    31-bit parts of a 64-bit hash over the distinct lines), then confirmed line by line. Only
+    hashes are shuffled for all files; the lines themselves only for files with a matching print.
     """
-    content = till_lines.select("file_id", "line_no", "line").distinct()
-    h = F.xxhash64("line_no", "line")
-    prints = content.groupBy("file_id").agg(
+    h = F.col("_h")
+    prints = till_lines.select("file_id", F.xxhash64("line_no", "line").alias("_h")).distinct().groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(h.bitwiseAND(F.lit(0x7FFFFFFF))).alias("h1"),
         F.sum(F.shiftrightunsigned(h, 33)).alias("h2"),
@@ -199,10 +199,12 @@ def resent_file_list(till_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     files = feed_files.select("file_id", "location", "received_at").join(prints, "file_id")
     first = files.groupBy("location", "n", "h1", "h2").agg(
         F.min(F.struct("received_at", "file_id")).alias("_o"))
-    candidates = files.join(first, ["location", "n", "h1", "h2"]).select(
+    candidates = checkpointed(files.join(first, ["location", "n", "h1", "h2"]).select(
         "file_id", "received_at", "n", F.col("_o.file_id").alias("original_file_id"),
         F.col("_o.received_at").alias("original_received_at"),
-    ).where(F.col("file_id") != F.col("original_file_id"))
+    ).where(F.col("file_id") != F.col("original_file_id")))
+    alike = candidates.select("file_id").union(candidates.select("original_file_id")).distinct()
+    content = till_lines.join(alike, "file_id", "left_semi").select("file_id", "line_no", "line").distinct()
     a = content.join(candidates.select("file_id", "original_file_id"), "file_id")
     b = content.select(F.col("file_id").alias("original_file_id"), "line_no", "line")
     matched = a.join(b, ["original_file_id", "line_no", "line"]).groupBy("file_id").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions.dates import truncate_hour
 from tapline.plans import staging, warehouse
+from tapline.session import checkpointed
 from tapline.sources.landing import read_table
 
 HOURS_PER_WEEK = 168
@@ -83,7 +84,7 @@ def segments(sales: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    feats = bar_features(sales).withColumn("vec", array_to_vector("features")).checkpoint()
+    feats = checkpointed(bar_features(sales).withColumn("vec", array_to_vector("features")))
     bars = feats.count()
     model = KMeans(k=max(1, min(k, bars)), seed=seed, featuresCol="vec", predictionCol="segment").fit(feats)
     clustered = model.transform(feats)

@@ -257,10 +257,16 @@ def demand_vs_stock(fact: DataFrame, stock_stage: DataFrame) -> DataFrame:
 def month_rollup(fact: DataFrame) -> DataFrame:
     g = F.col("_g")
     level = F.when(g == 0, "detail").when(g == 1, "bar").when(g == 3, "month").when(g == 7, "total")
-    return (
+    # The rollup copies its input once per level, so it gets the sums of the finest level, not every sale.
+    detail = (
         fact.withColumn("month", F.date_format(F.col("date").cast("date"), "yyyy-MM"))
-        .rollup("month", "bar", "glass")
-        .agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("revenue"), F.grouping_id().alias("_g"))
+        .groupBy("month", "bar", "glass")
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("revenue"))
+    )
+    return (
+        detail.rollup("month", "bar", "glass")
+        .agg(F.sum("sales").alias("sales"), F.sum("revenue").cast(detail.schema["revenue"].dataType).alias("revenue"),
+             F.grouping_id().alias("_g"))
         .select("month", "bar", "glass", level.alias("level"), "sales", "revenue")
     )
 

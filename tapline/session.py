@@ -53,6 +53,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df.checkpoint(), also in a local session that names no checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder, unique to this run, for tables a job writes."""
     return f"{checkpoint_dir(spark)}/tapline-{label}-{uuid.uuid4().hex[:12]}"

@@ -5,6 +5,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tapline.plans import reference_sql, reports, warehouse
 from tapline.sources.landing import LANDED_TABLES
@@ -76,3 +77,14 @@ def test_stream_fact_has_the_batch_fact_keys(spark, data_root):
     assert {tuple(r) for r in streamed.select(*keys).collect()} == {tuple(r) for r in batch.select(*keys).collect()}
     per_key = streamed.groupBy(*keys, "amount").count().where("count > 1").count()
     assert per_key == 0
+
+
+def test_month_rollup_keeps_all_levels_and_the_money_type(spark):
+    rows = [("2024-01-05", "A", "g", "1.50"), ("2024-01-09", "A", "g", "2.25"), ("2024-02-01", "B", None, "3.00")]
+    fact = spark.createDataFrame(rows, "date string, bar string, glass string, amount string").withColumn(
+        "amount", F.col("amount").cast("decimal(18,2)"))
+    result = reports.month_rollup(fact)
+    assert result.schema["revenue"].dataType.simpleString() == "decimal(28,2)"
+    found = {(r.level, r.month, r.bar): (r.sales, float(r.revenue)) for r in result.collect()}
+    assert found[("detail", "2024-01", "A")] == found[("bar", "2024-01", "A")] == found[("month", "2024-01", None)] == (2, 3.75)
+    assert found[("total", None, None)] == (3, 6.75)
