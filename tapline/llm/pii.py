@@ -16,9 +16,17 @@ from tapline.llm.quality_rules import _bound
 
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.2
-LEAST_SCORE = 0.5
 TOTALS_BLOCK = 256
 
+# Countries by the length of their bank account numbers (IBAN), also those that use them without being registered.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
 
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
@@ -48,15 +56,23 @@ def _is_iban(found: Column) -> Column:
 
     plain = F.replace(found, F.lit(" "), F.lit(""))
     moved = F.concat(F.substring(plain, 5, 99), F.substring(plain, 1, 4))
-    return F.length(plain).between(15, 34) & (_bound(moved, rest) == 1)
+    return _bound(moved, rest) == 1
+
+
+def _iban_pattern() -> str:
+    """Numbers of the length that their country has, at every place where one may begin, even inside another."""
+    shapes = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                      for length, countries in IBAN_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{shapes})(?![A-Za-z0-9])))"
 
 
 @dataclass(frozen=True)
 class Kind:
     """How to find one kind of personal data.
 
-    base kinds are always reported if valid; the others need a score of LEAST_SCORE. Words of for_it nearby raise
-    the score, words of against_it lower it.
+    Whatever is valid is reported. Words of for_it nearby raise the score, words of against_it lower it. If matches
+    can overlap, the pattern is a lookahead with the match as its group, and the valid ones are cut out of the text.
+    base kinds are those with a count of their own.
     """
 
     name: str
@@ -66,6 +82,7 @@ class Kind:
     for_it: str
     against_it: str = "example|sample|version|serial|order"
     base: bool = field(default=True)
+    overlapping: bool = field(default=False)
 
 
 # The patterns never go over the same characters twice: quantifiers are possessive, and a run of characters is
@@ -76,12 +93,12 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip, 0.6, "ip|address|host|server|login"),
     Kind("card", r"[0-9](?:[ -]?+[0-9])++", _is_card, 0.8, "card|visa|master|credit|paid|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _is_iban, 0.6,
-         "iban|bank|account|transfer|konto|cuenta|compte", base=False),
+    Kind("iban", _iban_pattern(), _is_iban, 0.6, "iban|bank|account|transfer|konto|cuenta|compte", base=False,
+         overlapping=True),
 )
 BASE_KINDS = tuple(kind.name for kind in KINDS if kind.base)
-# Containers come first, so that no part of an address outlives a number found inside it.
-REDACTION_ORDER = ("email", "phone", "card", "ip", "iban")
+# Containers come first, so that no part of an address or account outlives a number found inside it.
+REDACTION_ORDER = ("email", "iban", "phone", "card", "ip")
 
 
 def _running_totals(steps: Column) -> Column:
@@ -107,8 +124,16 @@ def _running_totals(steps: Column) -> Column:
 
 def _cut(text: Column, kind: Kind) -> Column:
     """The matches of a kind's pattern and the pieces between them, one more than matches."""
-    return F.struct(F.split(text, kind.pattern, -1).alias("pieces"),
-                    F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
+
+    def by(pattern: Column) -> Column:
+        return F.struct(F.split(text, pattern, -1).alias("pieces"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
+
+    if not kind.overlapping:
+        return by(F.lit(kind.pattern))
+    candidates = F.array_distinct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1)))
+    return _bound(F.filter(candidates, kind.valid), lambda valid: F.when(F.size(valid) > 0, by(F.concat(
+        F.lit("(?<![A-Za-z0-9])(?:"), F.array_join(valid, "|"), F.lit(")(?![A-Za-z0-9])")))).otherwise(
+            F.struct(F.array(text).alias("pieces"), F.array().cast("array<string>").alias("found"))))
 
 
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
@@ -126,9 +151,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
             (F.get(ends, at) - F.length(found)).alias("start"), F.lit(rank).alias("rank"), F.get(ends, at).alias("end"),
             F.lit(kind.name).alias("kind"), found.alias("found"),
             score(F.get(cut.pieces, at), F.get(cut.pieces, at + 1)).alias("score"))))
-        sound = F.filter(spans, lambda span: kind.valid(span.found))
-        sound = sound if kind.base else F.filter(sound, lambda span: span.score >= LEAST_SCORE)
-        return F.when(F.size(cut.found) > 0, sound)
+        return F.when(F.size(cut.found) > 0, F.filter(spans, lambda span: kind.valid(span.found)))
 
     return F.coalesce(_bound(_cut(text, kind), placed), F.array())
 

@@ -141,6 +141,21 @@ def test_personal_data_and_redaction(docs, texts):
     assert [s.found for r in got.values() for s in r.found if s.kind == "iban"] == ["DE89 3704 0044 0532 0130 00"]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up texts around the account numbers that banks print as examples.
+    german, french = "DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606"
+    cases = {
+        f"{german} BIC": [german], "DE89370400440532013000 500 EUR": ["DE89370400440532013000"],
+        f"sample order {german}": [german], f"AT12 {german} {french} 12": [german, french], f"{german} {german}": [german] * 2,
+        "TR12 DE89370400440532013000": ["DE89370400440532013000"], "DE88 3704 0044 0532 0130 00": [], f"{german}1": [],
+    }
+    df = spark.createDataFrame([(text,) for text in cases], "text string")
+    for r in df.select("text", pii.personal_data(F.col("text")).alias("found"), pii.redact(F.col("text")).alias("clean")).collect():
+        spans = [s for s in r.found if s.kind == "iban"]
+        assert [s.found for s in spans] == cases[r.text] and all(r.text[s.start:s.end] == s.found for s in spans)
+        assert r.clean.count("<IBAN>") == len(spans) and not any(number in r.clean for number in cases[r.text])
+
+
 def test_many_spans_in_one_text(spark):
     text = "a@b.cd, " * 1000
     found = spark.createDataFrame([(text,)], "text string").select(pii.personal_data(F.col("text")).alias("f")).first().f
