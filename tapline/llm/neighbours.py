@@ -10,6 +10,7 @@ probability, have been projected into a leaf already seen.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -82,20 +83,27 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _search_block(queries: pa.Table, vectors: pa.Table, k: int, confidence: float) -> pa.Table:
-    """The k nearest vectors of a block for each query, the query's own row aside."""
+    """The k nearest vectors of a block for each query, the query's own rows aside; repeated rows count once.
+
+    A block holds all rows of its ids, so rows repeat within one block only.
+    """
     found: list[tuple[np.ndarray, ...]] = []
     if queries.num_rows and vectors.num_rows:
         ids, matrix = _matrix(vectors)
-        # Of equal vectors, only the k + 1 with the smallest ids can be among the results.
         _, same = np.unique(matrix, axis=0, return_inverse=True)
-        order = np.lexsort((ids, same.ravel()))
-        firsts = np.flatnonzero(np.append(True, np.diff(same.ravel()[order]) != 0))
+        same = same.ravel()
+        order = np.lexsort((ids, same))
+        order = order[np.append(True, (np.diff(same[order]) != 0) | (np.diff(ids[order]) != 0))]
+        # Of equal vectors, only the k + 1 with the smallest ids can be among the results.
+        firsts = np.flatnonzero(np.append(True, np.diff(same[order]) != 0))
         place = np.arange(len(order)) - np.repeat(firsts, np.diff(np.append(firsts, len(order))))
         kept = order[place <= k]
         ids, tree = ids[kept], ProjectedTree(matrix[kept])
         query_ids, wanted = _matrix(queries)
         distinct, which = np.unique(wanted, axis=0, return_inverse=True)
-        answers = [tree.nearest(query, ids, k + 1, confidence) for query in distinct]
+        rows_of, own = Counter(ids.tolist()), np.ones(len(distinct), np.int64)
+        np.maximum.at(own, which.ravel(), [rows_of[query_id] for query_id in query_ids.tolist()])
+        answers = [tree.nearest(query, ids, k + extra, confidence) for query, extra in zip(distinct, own.tolist(), strict=True)]
         for query_id, row in zip(query_ids, which.ravel(), strict=True):
             rows, squared = answers[row]
             others = np.flatnonzero(ids[rows] != query_id)[:k]
@@ -113,7 +121,7 @@ def nearest_neighbours(
     Both tables hold vec_id and embedding. Vectors are dealt to blocks of about block_rows, queries too; every
     block of queries meets every block of vectors in a task with a tree of its own, and the best of all blocks
     are kept. A vector isn't compared with queries of the same vec_id or of another length. Unusable
-    vectors and null ids take no part; equal distances are in order of vec_id; other columns are ignored.
+    vectors and null ids take no part and repeated rows count once; equal distances are in order of vec_id; other columns are ignored.
     """
 
     def valid(df: DataFrame) -> DataFrame:

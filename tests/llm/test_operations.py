@@ -176,6 +176,15 @@ def test_neighbours_match_brute_force(spark):
     assert sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want) >= 0.9 * 10 * len(want)
 
 
+def test_repeated_vectors_take_one_place(spark):
+    # Made-up points on a line; the query, a near vector and the nearest one are stored several times.
+    rows = [(i, [1.0, float(i)]) for i in range(30)]
+    rows += [rows[0]] * 4 + [rows[1]] * 12 + [rows[3]] * 2 + [(0, [1.0, 0.5]), (0, [1.0, 0.25])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, df.where("vec_id = 0 AND embedding[1] = 0")).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(i, i, float(i)) for i in range(1, 11)]
+
+
 def test_archives_are_read_back(spark, work):
     pages = [(i, f"http://x/{i}", f"<p>page {i} " + "same words " * 20) for i in range(60)]
     pages += [(100, None, None), (101, "http://x/a b\n", ""), (102, "u", "é"), (103, "u", "é"), (104, "u", "é")]
