@@ -213,6 +213,18 @@ def test_license_names_and_notices(spark, docs, texts):
     assert [(s.doc_id, s.label, s.start) for s in spans] == [(1, "bsd", 1)]
 
 
+def test_notices_with_additions(spark):
+    notice = next(text for text, label in licenses.NOTICES.items() if label == "bsd").split()
+    # Made-up changes of the notice: one long addition, many short ones, its words far apart, a partial copy before a whole one.
+    clear = [*notice[:14], *"permitted subject to the limitations in the disclaimer below".split()[1:], *notice[14:]]
+    often = [word for i in range(0, len(notice), 3) for word in ["added", *notice[i:i + 3]]]
+    apart = [word for i in range(0, len(notice), 3) for word in [*["far"] * 30, *notice[i:i + 3]]]
+    texts = [["source", "and", *clear], often, apart, notice[:16] + notice]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    spans = licenses.license_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((s.doc_id, s.label, s.start) for s in spans) == [(0, "bsd", 2), (1, "bsd", 1), (3, "bsd", 0), (3, "bsd", 16)]
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(3)
     rows = [(i, sentence(30, rng, LANGUAGES["xx" if i % 4 else "yy"])) for i in range(400)] + [(400, None), (401, "")]
