@@ -41,8 +41,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the domains have their wanted part of all tokens."""
-    mixed = mixing.mix_to_targets(docs, queries.labelled_domains(spark, data_dir), queries.DOMAIN_SHARES)
+    """Leave out toxic documents; repeat or leave out others so that the domains have their wanted part of all tokens."""
+    mixed = mixing.mix_to_targets(
+        docs, queries.labelled_domains(spark, data_dir), queries.DOMAIN_SHARES, whole=queries.WHOLE_DOMAIN)
     return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

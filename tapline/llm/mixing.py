@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tapline.llm.storage import stored
 
 FEATURES = 1 << 15
+CLEAR = 0.9  # a document with this probability clearly belongs to a domain
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,8 @@ def fit_rates(scored: DataFrame, shares: dict[str, float], domains: list[str], r
     scored has _tokens and _posterior. Misses are measured relative to a domain's tokens, which bounds
     the curvature by one, so a step of one never overshoots. The fit ends when no domain misses its target by more
     than tolerance of all tokens, after rounds rounds at the latest (targets can be out of reach, for
-    instance of a domain without documents).
+    instance of a domain without documents). Domains without a share have no target: what documents of the others
+    hold of them doesn't count.
     """
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
@@ -110,14 +112,15 @@ def fit_rates(scored: DataFrame, shares: dict[str, float], domains: list[str], r
         found = {r.domain: r.tokens for r in rows.groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()}
         return np.array([found.get(i, 0.0) for i in range(len(domains))])
 
-    start = totals([])
+    wanted = np.array([shares[d] > 0 for d in domains])
+    start = totals([]) * wanted
     everything = start.sum()
     target = np.array([shares[d] for d in domains]) / sum(shares.values()) * everything
     steps: list[np.ndarray] = []
     now = start
     while everything and len(steps) < rounds and np.abs(now - target).max() > tolerance * everything:
         steps.append((now - target) / np.maximum(start, 1e-6 * everything))
-        now = totals(steps)
+        now = totals(steps) * wanted
     return steps
 
 
@@ -127,12 +130,23 @@ def rate_of(posterior: Column, steps: list[np.ndarray]) -> Column:
         lambda p: pd.Series(_rates(np.stack(p), steps) if len(p) else np.zeros(0)), "double")(posterior)
 
 
+def _unwanted(posterior: Column, shares: dict[str, float], domains: list[str]) -> Column:
+    """Whether a document most likely belongs to a domain without a share."""
+
+    def most(wanted: bool) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(0.0), *(posterior[i] for i, d in enumerate(domains) if (shares[d] > 0) == wanted))
+
+    return most(False) > most(True)
+
+
 def mix_to_targets(
-    docs: DataFrame, labels: DataFrame, shares: dict[str, float], keep: list[str] | None = None
+    docs: DataFrame, labels: DataFrame, shares: dict[str, float], keep: list[str] | None = None, whole: str | None = None
 ) -> DataFrame:
     """Add tokens, posterior (by domain), rate and copies to docs (doc_id, text, ...).
 
-    shares gives each domain's part of all tokens. copies is the rate rounded up or down at random by a hash
+    shares gives each domain's part of all tokens. Documents most likely of a domain with a share of 0 get rate 0,
+    unless the labels name one domain only. If documents clearly of the domain whole would get rates under 1, all
+    rates are raised in proportion until none of them does. copies is the rate rounded up or down at random by a hash
     of the document, so that its expected value is the rate. A null text has no tokens; it and ones without
     known words get a rate like any other. Repeated rows get equal rates. The result has the columns of docs in
     keep, or all of them; they mustn't be called like the new ones.
@@ -140,10 +154,16 @@ def mix_to_targets(
     domains = sorted(shares)
     model = fit_domains(docs, labels, domains)
     scored = stored(domain_posteriors(docs, model).select(*(keep or docs.columns), "_tokens", "_posterior"), "domains")
-    steps = fit_rates(scored, shares, domains)
+    unwanted = _unwanted(F.col("_posterior"), shares, domains) if model.classifier else F.lit(False)
+    steps = fit_rates(scored.where(~unwanted), shares, domains)
+    rate = rate_of(F.col("_posterior"), steps)
+    if whole:
+        clear = scored.where(F.col("_posterior")[domains.index(whole)] >= CLEAR)
+        least = clear.select(rate.alias("rate")).agg(F.min("rate")).first()[0]
+        rate = rate / min(least or 1.0, 1.0)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) / float(1 << 20)
     return (
-        scored.withColumn("rate", rate_of(F.col("_posterior"), steps))
+        scored.withColumn("rate", F.when(unwanted, 0.0).otherwise(rate))
         .withColumn("copies", (F.floor("rate") + F.when(draw < F.col("rate") - F.floor("rate"), 1).otherwise(0)).cast("int"))
         .withColumnsRenamed({"_tokens": "tokens", "_posterior": "posterior"})
     )

@@ -11,8 +11,9 @@ from tapline.llm import language_id, licenses, mixing, neighbours, packing, pii,
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
-# Wanted part of all tokens, by what the labels say of a document.
-DOMAIN_SHARES = {"good": 0.85, "poor": 0.1, "toxic": 0.05}
+# Wanted part of all tokens, by what the labels say of a document. No good document is left out for the others.
+DOMAIN_SHARES = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
+WHOLE_DOMAIN = "good"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,4 +117,4 @@ def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain probabilities of every document and the rate at which to sample it for the wanted mix."""
     return mixing.mix_to_targets(
-        _table(spark, data_dir, "documents"), labelled_domains(spark, data_dir), DOMAIN_SHARES, keep=["doc_id"])
+        _table(spark, data_dir, "documents"), labelled_domains(spark, data_dir), DOMAIN_SHARES, keep=["doc_id"], whole=WHOLE_DOMAIN)

@@ -237,6 +237,20 @@ def test_rates_meet_the_targets(spark):
     assert mixing.mix_to_targets(docs, labels.limit(0), {"a": 0.5, "b": 0.5}).where("rate = 1").count() == 402
 
 
+def test_toxic_documents_go_and_good_ones_stay(spark, work):
+    rng = random.Random(6)
+    # Made-up documents: 94% good, 3% poor and 3% toxic, each kind with words of its own.
+    kinds = {"good": LANGUAGES["xx"], "poor": LANGUAGES["yy"], "toxic": "vok zad hux bry".split()}
+    of = {i: "toxic" if i % 33 == 0 else "poor" if i % 33 == 1 else "good" for i in range(660)}
+    docs = spark.createDataFrame([(i, sentence(60, rng, kinds[kind])) for i, kind in of.items()], "doc_id long, text string")
+    spark.createDataFrame([(i, int(kind == "good"), int(kind == "toxic")) for i, kind in of.items() if i < 330],
+                          "doc_id long, quality int, toxic int").write.parquet(f"{work}/labels.parquet")
+    kept = {kind: set() for kind in kinds}
+    for r in corpus_pipeline.mix_domains(spark, docs, work).collect():
+        kept[of[r.doc_id]].add(r.doc_id)
+    assert not kept["toxic"] and kept["good"] == {i for i, kind in of.items() if kind == "good"}
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(8)
     a, b, c = (sentence(80, rng, LANGUAGES["xx"]) for _ in range(3))
