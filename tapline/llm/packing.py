@@ -12,6 +12,7 @@ import json
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -159,7 +160,11 @@ class _Bins:
         if not where:
             return None
         lengths, own, free = sorted(where), self.pieces[bin_], self.free[bin_]
-        gives = [[], *([p] for p in own), *([p, q] for i, p in enumerate(own[:12]) for q in own[i + 1:12])]
+        same: dict[int, list[int]] = {}
+        for piece in own:
+            same.setdefault(self.lengths[piece], []).append(piece)
+        few = [piece for pieces in same.values() for piece in pieces[:2]]  # two of each length make all sums of two
+        gives = chain([[]], ([p] for p in few), ([p, q] for p, q in combinations(few, 2)))
         best, gain = None, 0
         for out in gives:
             given = sum(self.lengths[p] for p in out)

@@ -131,6 +131,12 @@ def test_packing_is_gapless_and_tight():
     assert sorted(bins.free) == [0, 0, 100]  # exchanges empty a bin
 
 
+def test_exchanges_try_all_pieces_of_a_sequence():
+    bins = packing._Bins([7] * 12 + [3, 5, 16], 100)
+    bins.pieces, bins.free = [[*range(14)], [14]], [8, 84]
+    assert bins._exchange(0, {16: {14}}) == ([12, 13], 14)
+
+
 def test_personal_data_and_redaction(docs, texts):
     got = by_id(docs.select("doc_id", pii.personal_data(F.col("text")).alias("found"), pii.redact(F.col("text")).alias("clean")))
     for i, text in texts.items():
