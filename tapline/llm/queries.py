@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import language_id, licenses, mixing, neighbours, packing, pii, quality_rules, simhash, warc
+from tapline.llm import decontamination, language_id, licenses, mixing, neighbours, packing, pii, quality_rules, simhash, warc
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -118,3 +118,11 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain probabilities of every document and the rate at which to sample it for the wanted mix."""
     return mixing.mix_to_targets(
         _table(spark, data_dir, "documents"), labelled_domains(spark, data_dir), DOMAIN_SHARES, keep=["doc_id"], whole=WHOLE_DOMAIN)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and of which items."""
+    found = decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")
