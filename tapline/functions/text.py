@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 from functools import lru_cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,14 +44,25 @@ def _special_title_map() -> dict[str, str]:
     return table
 
 
+@lru_cache(maxsize=1)
+def _without_title_form() -> str:
+    """Lower-case letters that stay as they are at the start of a word, as ranges of a regex class.
+
+    Spark's Unicode tables may be newer than Python's and know a title case for some of them.
+    """
+    letters = [c for c in range(sys.maxunicode + 1) if chr(c).islower() and chr(c).title() == chr(c)]
+    runs = groupby(enumerate(letters), lambda pair: pair[1] - pair[0])
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in ([code for _, code in pairs] for _, pairs in runs))
+
+
 def _special_title_column() -> Column:
     table = _special_title_map()
     return F.create_map(*[F.lit(x) for pair in sorted(table.items()) for x in pair])
 
 
 def _letters_and_spaces() -> str:
-    """Regex of texts made of cased letters and spaces only, none of them in the special map."""
-    special = "".join(sorted(_special_title_map()))
+    """Regex of texts made only of spaces and of letters that Spark's initcap treats like Python."""
+    special = "".join(sorted(_special_title_map())) + _without_title_form()
     return f"^(?:(?![{special}])[{_CASED}]| )*$"
 
 
@@ -66,7 +78,8 @@ def title_case(col: Column | str) -> Column:
 
     def cap(run: Column) -> Column:
         first = F.substring(run, 1, 1)
-        head = F.coalesce(F.try_element_at(special, first), F.initcap(first))
+        kept = F.when(first.rlike(f"[{_without_title_form()}]"), first)
+        head = F.coalesce(F.try_element_at(special, first), kept, F.initcap(first))
         return F.when(run.rlike(STARTS_CASED), F.concat(head, F.lower(F.substring(run, 2, 1 << 30)))).otherwise(run)
 
     general = F.array_join(F.transform(runs, cap), "")

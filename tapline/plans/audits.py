@@ -12,8 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapline.functions.dates import seconds_between
 from tapline.functions.text import title_case
 from tapline.operators.fuzzy import nearest_by_edit_distance, one_edit_groups
+from tapline.operators.history import History, merge_history, versions_of
 from tapline.operators.quality import Check, failure_counts, raise_if_failures
 from tapline.plans import staging, warehouse
 from tapline.session import broadcast_if_small, checkpointed, new_work_dir
@@ -169,20 +171,11 @@ def file_delays(till_records: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Each file's last sale and how many hours later the file arrived."""
     last = till_records.where("passes").groupBy("file_id").agg(F.max("time").alias("last_sale"))
     files = feed_files.select("file_id", title_case("location").alias("location"), "received_at")
-    delay = F.floor(_seconds_between("received_at", "last_sale") / 3600).cast("bigint")
+    delay = F.floor(seconds_between("received_at", "last_sale") / 3600).cast("bigint")
     return files.join(last, "file_id").select("file_id", "location", "last_sale", "received_at",
                                               delay.alias("delay_hours"))
 
 
-def _seconds_between(later: str, earlier: str):
-    """Whole seconds between two TIMESTAMP_NTZ columns, computed without any time zone."""
-    diff = F.col(later) - F.col(earlier)
-    return (F.extract(F.lit("DAY"), diff).cast("bigint") * 86400
-            + F.extract(F.lit("HOUR"), diff).cast("bigint") * 3600
-            + F.extract(F.lit("MINUTE"), diff).cast("bigint") * 60
-            + F.floor(F.extract(F.lit("SECOND"), diff)).cast("bigint"))
-
-
 def resent_file_list(till_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Files whose (line_no, line) content equals that of an earlier file of the same location.
 
@@ -220,7 +213,7 @@ def batch_resends(pos_batches: DataFrame) -> DataFrame:
     return keyed.join(first, ["bar", "_h", "body"]).where(F.col("batch_id") != F.col("_o.batch_id")).select(
         "batch_id", F.col("_o.batch_id").alias("original_batch_id"),
         F.col("received_at").alias("_later"), F.col("_o.received_at").alias("_earlier"),
-    ).select("batch_id", "original_batch_id", _seconds_between("_later", "_earlier").alias("delay_seconds"))
+    ).select("batch_id", "original_batch_id", seconds_between("_later", "_earlier").alias("delay_seconds"))
 
 
 def duplicate_sales(till_records: DataFrame) -> DataFrame:
@@ -254,26 +247,20 @@ def stock_deltas(stock_stage: DataFrame) -> DataFrame:
     ).where(F.col("prev_counted_at").isNotNull()).withColumn("change", F.col("stock") - F.col("prev_stock"))
 
 
+STOCK_KEYS = ["bar", "glass_type"]
+
+
 def scd2_versions(stock_stage: DataFrame) -> DataFrame:
     """Type 2 versions: a new version at the first count and whenever the stock changes."""
-    w = Window.partitionBy("bar", "glass_type").orderBy("counted_at")
-    series = stock_series(stock_stage)
-    starts = series.withColumn("_prev", F.lag("stock").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("stock")))
-    return starts.select(
-        "bar", "glass_type", "stock", F.col("counted_at").alias("valid_from"),
-        F.lead("counted_at").over(w).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    return versions_of(stock_series(stock_stage), STOCK_KEYS, "counted_at", ["stock"])
 
 
-def merge_counts(counts: DataFrame, stock_stage: DataFrame) -> DataFrame:
-    """Merge new counts into the stored ones; scd2_versions of the result is the merged history.
+def merge_counts(stored: History | None, stock_stage: DataFrame, keys: list[str] = STOCK_KEYS) -> History:
+    """Merge new counts into the stored stock history; only pairs with new counts get new versions.
 
-    Every count is kept, also one that repeats the stock before it: a late count that falls between two
-    equal ones opens a version of its own and the later of the two another. Merging a count again
-    changes nothing.
+    A late count that falls between two equal ones opens a version of its own and the later of the two another.
     """
-    return stock_series(counts.unionByName(stock_stage.select("bar", "glass_type", "counted_at", "stock")))
+    return merge_history(stored, stock_stage.select(*keys, "counted_at", "stock"), keys, "counted_at", ["stock"], F.col("stock"))
 
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
@@ -373,16 +360,11 @@ def stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history in two merges (counts before and after the midpoint of the period),
-    storing the counts in between, as repeated runs would; the result equals a single full build."""
+    """Build the history in two merges (counts before and after the midpoint of the period), as repeated runs would."""
     stage = _stock_stage(spark, data_dir)
     bounds = stage.agg(F.min("counted_at").alias("lo"), F.max("counted_at").alias("hi")).first()
-    work = new_work_dir(spark, "scd2")
     if bounds["lo"] is None:
         return scd2_versions(stage)
-    mid = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
-    cut = F.lit(mid.isoformat(sep=" ")).cast("timestamp_ntz")
-    write_table(stock_series(stage.where(F.col("counted_at") < cut)), f"{work}/counts1")
-    stored = spark.read.parquet(f"{work}/counts1")
-    write_table(merge_counts(stored, stage.where(F.col("counted_at") >= cut)), f"{work}/counts2")
-    return scd2_versions(spark.read.parquet(f"{work}/counts2"))
+    cut = F.lit(bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2).cast("timestamp_ntz")
+    early = merge_counts(None, stage.where(F.col("counted_at") < cut))
+    return merge_counts(early, stage.where(F.col("counted_at") >= cut)).versions

@@ -333,3 +333,62 @@ cal AS (SELECT strftime(ts, '%Y-%m-%dT%H:%M:%S') AS date_id, year(ts)::INT AS ye
 SELECT f.bar, c.year, c.quarter, c.month, c.week_number, c.day_name, c.hour, c.date_id, count(*) AS sales,
        sum(f.amount) AS revenue
 FROM fact f JOIN cal c ON c.date_id = strftime(date_trunc('hour', f.date), '%Y-%m-%dT%H:%M:%S') GROUP BY ALL""")
+
+_KEYS = """
+WITH held AS (
+  SELECT 'glasses' AS t, 'glass' AS c, glass AS v FROM glass_stage
+  UNION ALL SELECT 'cocktails', 'glass', glass FROM menu_stage
+  UNION ALL SELECT 'cocktails', 'drink', drink FROM menu_stage
+  UNION ALL SELECT 'bar_stock', 'glass_type', glass_type FROM stock_stage
+  UNION ALL SELECT 'fact_transactions', 'location', location FROM sales
+  UNION ALL SELECT 'fact_transactions', 'drink', drink FROM sales),
+counted AS (SELECT t, c, v, count(*) AS n FROM held GROUP BY ALL)"""
+PRELOAD_KEY_CHECK_SQL = _both(_KEYS + """
+SELECT t, c, 'not_null', v, n FROM counted WHERE v IS NULL
+UNION ALL SELECT t, c, 'unique', v, n FROM counted WHERE n > 1 AND ((t = 'glasses' AND c = 'glass') OR (t = 'cocktails' AND c = 'drink'))
+UNION ALL SELECT t, c, 'parent', v, n FROM counted
+WHERE (c IN ('glass', 'glass_type') AND t <> 'glasses' AND v NOT IN (SELECT glass FROM glass_stage WHERE glass IS NOT NULL))
+   OR (c = 'location' AND v NOT IN (SELECT bar FROM stock_stage))
+   OR (t = 'fact_transactions' AND c = 'drink' AND v NOT IN (SELECT drink FROM menu_stage WHERE drink IS NOT NULL))""")
+
+_ARRIVALS = """
+arrivals AS (
+  SELECT location, time::TIMESTAMP AS time, drink, amount, min(received_at) AS arrived_at
+  FROM till_checked WHERE is_data AND reason IS NULL GROUP BY ALL
+  UNION ALL
+  SELECT location, time::TIMESTAMP, drink, amount, min(received_at)
+  FROM api_parsed WHERE time IS NOT NULL AND raw_drink IS NOT NULL AND amount IS NOT NULL AND amount > 0 GROUP BY ALL)"""
+BACKFILL_LATE_LISTED_SALES_SQL = _both(_ROUNDS + "," + _ARRIVALS + """,
+first_listed AS (SELECT glass, drink, min(round_start) AS listed_at FROM round_pairs GROUP BY ALL)
+SELECT a.location, l.glass, a.drink, a.time, a.amount::DECIMAL(18,2), a.arrived_at, l.listed_at
+FROM arrivals a JOIN first_listed l USING (drink) WHERE a.arrived_at < l.listed_at AND a.location IN (SELECT bar FROM bars)""")
+
+_FACT = """
+fact AS (SELECT s.location AS bar, g.glass, s.time AS date, s.amount::DECIMAL(18,2) AS amount
+         FROM sales s JOIN bars b ON b.bar = s.location JOIN cocktails c ON c.drink = s.drink JOIN glasses g ON g.id = c.glass_id)"""
+STOCK_HISTORY_SCD2_DIMENSIONS_SQL = _both(f"""
+WITH {_FACT},
+entries AS (
+  SELECT kind, item_no, effective_at, {_TITLE.format(x="name")} AS name, {_TITLE.format(x="source_name")} AS source_name
+  FROM name_register
+  QUALIFY row_number() OVER (PARTITION BY kind, item_no, effective_at ORDER BY recorded_at DESC, entry_id DESC) = 1),
+starts AS (
+  SELECT * FROM entries
+  QUALIFY coalesce((name, source_name) IS DISTINCT FROM lag((name, source_name)) OVER (PARTITION BY kind, item_no ORDER BY effective_at), true)),
+versions AS (
+  SELECT kind, item_no, name, source_name, effective_at AS valid_from,
+         lead(effective_at) OVER (PARTITION BY kind, item_no ORDER BY effective_at) AS valid_to FROM starts),
+sold AS (SELECT 'bar' AS kind, bar AS item, date, amount FROM fact UNION ALL SELECT 'glass', glass, date, amount FROM fact)
+SELECT v.*, valid_to IS NULL, count(s.date), coalesce(sum(s.amount), 0)::DECIMAL(28,2)
+FROM versions v LEFT JOIN sold s ON s.kind = v.kind AND s.item = v.source_name AND s.date >= valid_from AND (valid_to IS NULL OR s.date < valid_to)
+GROUP BY ALL""")
+PEAK_GLASSES_IN_USE_SQL = _both(f"""
+WITH {_FACT},
+used AS (
+  SELECT *, count(*) OVER (PARTITION BY bar, glass ORDER BY date RANGE BETWEEN INTERVAL '2699.999999 seconds' PRECEDING AND CURRENT ROW) AS n
+  FROM fact),
+counts AS (SELECT bar, glass_type AS glass, counted_at, max(stock) AS stock FROM stock_stage GROUP BY ALL),
+stocked AS (SELECT u.*, c.stock FROM used u ASOF LEFT JOIN counts c ON c.bar = u.bar AND c.glass = u.glass AND u.date >= c.counted_at)
+SELECT bar, glass, max(n), arg_max(date, (n, -epoch_us(date))), arg_max(coalesce(stock, -1), (n, -epoch_us(date))),
+       count(*) FILTER (WHERE n > stock)
+FROM stocked GROUP BY ALL""")

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapline.functions.dates import hour_key, truncate_hour
+from tapline.functions.dates import hour_key, seconds_between, truncate_hour
 from tapline.functions.text import title_case
 from tapline.operators.sampling import sample_per_group
 from tapline.operators.stats import exact_median
 from tapline.plans import staging, warehouse
-from tapline.session import broadcast_if_small
+from tapline.session import broadcast_if_small, checkpointed
 from tapline.sources import menu as menu_source
 from tapline.sources.landing import read_table
 
@@ -114,7 +114,7 @@ def menu_coverage(sales: DataFrame, menu_drinks: DataFrame) -> DataFrame:
     )
     return per.select(
         "location", F.lit(menu_size).cast("bigint").alias("menu_drinks"), "sold_menu_drinks",
-        (F.col("sold_menu_drinks") / F.lit(menu_size)).alias("coverage"), "unlisted_sales",
+        F.coalesce(F.try_divide("sold_menu_drinks", F.lit(menu_size)), F.lit(0.0)).alias("coverage"), "unlisted_sales",
     )
 
 
@@ -134,7 +134,7 @@ def heavy_hitters(sales: DataFrame, share: float = 0.01) -> DataFrame:
     Per-drink counts are combined map-side, so the shuffle carries one row per drink and task;
     the counts are exact, which is within any stated error.
     """
-    counts = sales.groupBy("drink").agg(F.count(F.lit(1)).alias("n")).persist()
+    counts = checkpointed(sales.groupBy("drink").agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(total * share)).select(
         "drink", F.col("n").cast("double").alias("est_sales"))
@@ -214,14 +214,10 @@ def late_revenue(till_records: DataFrame, pos_records: DataFrame, close_day: int
     A sale arrives with the earliest till line or API batch that yields it; a month closes at
     00:00 on day close_day of the next month.
     """
-    key = ["location", "time", "drink", "amount"]
-    arrivals = (
-        till_records.where("passes").groupBy(*key).agg(F.min("received_at").alias("arrived"))
-        .unionByName(pos_records.where("passes").groupBy(*key).agg(F.min("received_at").alias("arrived")))
-    )
+    arrivals = staging.sale_arrivals(till_records, pos_records)
     month_start = F.trunc(F.col("time").cast("date"), "month")
     close = F.date_add(F.add_months(month_start, 1), close_day - 1).cast("timestamp_ntz")
-    late = F.col("arrived") >= close
+    late = F.col("arrived_at") >= close
     return arrivals.groupBy("location", _month().alias("month")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("revenue"),
         F.count_if(late).alias("late_sales"),
@@ -362,10 +358,9 @@ def batch_latency(pos_batches: DataFrame) -> DataFrame:
     Batches are first counted by latency, so a bar's quantiles follow from its distinct latencies.
     """
     quantiles = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99, "p999_seconds": 0.999}
-    latency = F.floor((F.unix_micros(F.col("received_at").cast("timestamp"))
-                       - F.unix_micros(F.col("sent_at").cast("timestamp"))) / 1_000_000).cast("bigint")
     counts = (
-        pos_batches.dropDuplicates(["batch_id"]).groupBy(title_case("bar").alias("bar"), latency.alias("seconds"))
+        pos_batches.dropDuplicates(["batch_id"])
+        .groupBy(title_case("bar").alias("bar"), seconds_between("received_at", "sent_at").alias("seconds"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     upwards = Window.partitionBy("bar").orderBy("seconds")

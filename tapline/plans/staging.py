@@ -47,6 +47,13 @@ def conformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sale_arrivals(till_records: DataFrame, pos_records: DataFrame) -> DataFrame:
+    """The conformed sales with arrived_at, when the first till line or API batch of their source that yields them came in."""
+    first = F.min("received_at").alias("arrived_at")
+    files, api = (records.where("passes").groupBy(*SALES_COLUMNS).agg(first) for records in (till_records, pos_records))
+    return files.unionByName(api)
+
+
 def till_rejects(records: DataFrame) -> DataFrame:
     """One row per distinct failing data line with its first reason."""
     return (

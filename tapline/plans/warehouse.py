@@ -20,8 +20,6 @@ from tapline.sinks.tables import new_snapshot_id, stage_replace, write_table
 from tapline.sources.landing import read_table
 
 FACT_DECIMAL = "decimal(18,2)"
-# Amounts from here on don't fit the fact's decimals; such sales are keying errors and are set aside.
-MAX_AMOUNT = 1e15
 
 # Largest dimension that is broadcast to the fact join; beyond it the join shuffles.
 MAX_BROADCAST_DIMENSION_ROWS = 5_000_000
@@ -43,13 +41,13 @@ def load_glasses_from(glass_stage: DataFrame, root: str) -> LoadResult:
 def resolve_glasses(menu_stage: DataFrame, glasses: DataFrame) -> DataFrame:
     """Menu rows with glass_id looked up by exact glass name (NULL when unknown)."""
     ids = glasses.select(F.col("glass"), F.col("id").alias("glass_id"))
-    return menu_stage.join(F.broadcast(ids), "glass", "left")
+    return menu_stage.join(broadcast_if_small(ids), "glass", "left")
 
 
 def load_cocktails_from(menu_stage: DataFrame, root: str) -> LoadResult:
     """Insert unseen (glass_id, drink) pairs; a menu glass without a glass id refuses the load."""
     spark = menu_stage.sparkSession
-    resolved = resolve_glasses(menu_stage, broadcast_if_small(read_report(spark, root, "glasses")))
+    resolved = resolve_glasses(menu_stage, read_report(spark, root, "glasses"))
     pairs = resolved.select("glass_id", "drink").distinct()
     return insert_if_absent(pairs, root, "cocktails", ["glass_id", "drink"], not_null=["glass_id", "drink"])
 
@@ -101,9 +99,14 @@ def resolve_sales(sales: DataFrame, bars: DataFrame, cocktails: DataFrame) -> Da
     return sales.join(b, "location").join(c, "drink")
 
 
+def fits_fact(amount: str = "amount") -> Column:
+    """Whether the fact's decimals can hold an amount; sales with a larger one are set aside."""
+    return F.col(amount).try_cast(FACT_DECIMAL).isNotNull()
+
+
 def fact_rows(sales: DataFrame, bars: DataFrame, cocktails: DataFrame) -> DataFrame:
     """The fact rows a load derives from sales: bar_id, cocktail_id, date, amount, month."""
-    return resolve_sales(sales.where(F.abs("amount") < MAX_AMOUNT), bars, cocktails).select(
+    return resolve_sales(sales.where(fits_fact()), bars, cocktails).select(
         "bar_id", "cocktail_id", F.col("time").alias("date"),
         F.col("amount").cast(FACT_DECIMAL).alias("amount"),
         _month("time").alias("month"),
@@ -124,7 +127,7 @@ def match_report(sales: DataFrame, bars: DataFrame, cocktails: DataFrame) -> Dat
     matched = F.col("_bar").isNotNull() & F.col("glasses").isNotNull()
     return tagged.agg(
         F.count(F.lit(1)).alias("sales"),
-        F.count_if(F.abs("amount") >= MAX_AMOUNT).alias("dropped_amount_too_large"),
+        F.count_if(~fits_fact()).alias("dropped_amount_too_large"),
         F.count_if(F.col("_bar").isNull()).alias("dropped_unknown_bar"),
         F.count_if(F.col("_bar").isNotNull() & F.col("glasses").isNull()).alias("dropped_unlisted_drink"),
         F.coalesce(F.sum(F.when(matched, F.col("glasses") - 1)), F.lit(0)).alias("extra_rows_multi_glass"),
@@ -145,7 +148,7 @@ def load_fact_from(sales: DataFrame, root: str) -> LoadResult:
     batch = spark.read.schema(sales.schema).parquet(staged)
     report = match_report(batch, bars, cocktails)
     write_table(report, f"{root}/fact_load_counts", mode="append")
-    write_table(batch.where(F.abs("amount") >= MAX_AMOUNT).withColumn("reason", F.lit("amount:too_large")),
+    write_table(batch.where(~fits_fact()).withColumn("reason", F.lit("amount:too_large")),
                 f"{root}/fact_rejects", mode="append")
     months = [r[0] for r in batch.select(_month("time")).distinct().collect()]
     return insert_if_absent(
@@ -186,7 +189,7 @@ def named_fact(sales: DataFrame, stock_stage: DataFrame, responses: DataFrame) -
     """
     bars = broadcast_if_small(stock_stage.select(F.col("bar").alias("location")).distinct())
     menu = broadcast_if_small(menu_dimension(responses), MAX_BROADCAST_DIMENSION_ROWS)
-    return sales.where(F.abs("amount") < MAX_AMOUNT).join(bars, "location").join(menu, "drink").select(
+    return sales.where(fits_fact()).join(bars, "location").join(menu, "drink").select(
         F.col("location").alias("bar"), "glass", "drink", F.col("time").alias("date"),
         F.col("amount").cast(FACT_DECIMAL).alias("amount"),
     )

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Settings a job of this library expects; a cluster's own values take precedence when set.
 RECOMMENDED_CONF = {
@@ -17,8 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Largest number of rows a side may have to be broadcast by broadcast_if_small.
+# Largest number of rows and bytes a side may have to be broadcast by broadcast_if_small.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 << 20
 
 
 def build_session(master: str | None = None, app_name: str = "tapline", **conf: str) -> SparkSession:
@@ -69,13 +71,24 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark df for broadcast only when its row count is proven to be within max_rows.
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """True when df has at most max_rows rows and max_bytes bytes; reads no more than max_rows + 1 rows."""
+    kinds = (StringType, BinaryType, ArrayType, MapType, StructType)
+    width = F.lit(0).cast("long")
+    for field in df.schema.fields:
+        text = F.col(f"`{field.name}`").cast("string")
+        width += F.coalesce(F.octet_length(text), F.lit(0)) if isinstance(field.dataType, kinds) else F.lit(8)
+    rows, size = df.limit(max_rows + 1).agg(F.count("*"), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark df for broadcast only when its rows and bytes are proven to be within the bounds.
 
     Beyond the bound the frame is returned unchanged and the join falls back to a shuffle
     join, which adaptive execution may still turn into a broadcast from runtime sizes.
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ CHECKS = (
     ("stock", "type"),
     ("stock", "gt_-1"),
 )
+# The flags of stock_records, in the order of CHECKS.
+FLAGS = ("glass_type_missing", "bar_missing", "stock_missing", "stock_bad", "stock_negative")
 
 
 def stock_records(stock_counts: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tapline.functions.dates import time_spine
 from tapline.functions.parse import parse_wallclock, split_fields
 from tapline.operators.merge import read_report
-from tapline.plans import audits, reports, warehouse
+from tapline.operators.quality import ValidationError, require_not_null
+from tapline.plans import audits, key_check, reports, warehouse
 from tapline.sources import pos, till
 from tapline.streaming import jobs
 
@@ -52,8 +54,13 @@ def test_time_formats_are_exact_or_refused(spark):
     for fmt in ("%Y%m%d %H%M", "%y-%m-%d"):
         with pytest.raises(Exception, match="unreadable time format"):
             parsed("20210305 1000", fmt)
-    with pytest.raises(ValueError, match="no fixed length"):
-        time_spine(spark, "2024-01-01", "2024-03-01", "M")
+
+
+def test_spine_in_months_quarters_and_years(spark):
+    for start, end in (("2024-01-31", "2025-03-01"), ("2023-11-15 06:30:00", "2026-12-31 06:30:00"), ("2024-02-01", "2024-02-01")):
+        for freq in ("MS", "ME", "2MS", "QS", "QE", "YS", "YE"):
+            got = [r.ts for r in time_spine(spark, start, end, freq).orderBy("ts").collect()]
+            assert got == [t.to_pydatetime() for t in pd.date_range(start, end, freq=freq)], (start, freq)
 
 
 def test_batch_bodies_are_checked_by_json_type(spark):
@@ -116,8 +123,8 @@ def test_late_count_between_two_equal_ones(spark):
         return spark.createDataFrame([("Mug", stock, "Bar", dt.datetime(2024, month, 1)) for month, stock in rows],
                                      "glass_type string, stock bigint, bar string, counted_at timestamp_ntz")
 
-    merged = audits.merge_counts(audits.stock_series(counts((1, 5), (3, 5), (4, 7))), counts((2, 6)))
-    versions = audits.scd2_versions(merged).orderBy("valid_from").collect()
+    merged = audits.merge_counts(audits.merge_counts(None, counts((1, 5), (3, 5), (4, 7))), counts((2, 6)))
+    versions = merged.versions.orderBy("valid_from").collect()
     assert [(r.valid_from.month, r.stock) for r in versions] == [(1, 5), (2, 6), (3, 5), (4, 7)]
 
 
@@ -145,3 +152,36 @@ def test_price_changes_and_latency(spark):
     r = reports.batch_latency(spark.createDataFrame(
         rows, "batch_id bigint, bar string, sent_at timestamp_ntz, received_at timestamp_ntz, body string")).first()
     assert tuple(r) == ("Bar", 10, 1, 5, 9, 10, 10, 10)
+
+
+def test_amounts_up_to_the_limit_of_the_fact_are_kept(spark):
+    amounts = spark.createDataFrame([(2e15,), (9.99e15,), (1e16,)], "amount double")
+    assert [r.fits for r in amounts.select(warehouse.fits_fact().alias("fits")).collect()] == [True, True, False]
+
+
+def test_latency_across_a_change_to_summer_time(spark):
+    batches = spark.createDataFrame([(1, "bar", dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 3, 30))],
+                                    "batch_id long, bar string, sent_at timestamp_ntz, received_at timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert reports.batch_latency(batches).first().max_seconds == 7200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_coverage_of_an_empty_menu(spark):
+    sales = spark.createDataFrame([(ARRIVED, "Mule", 5.0, "Bar")], "time timestamp_ntz, drink string, amount double, location string")
+    assert tuple(reports.menu_coverage(sales, spark.createDataFrame([], "drink string")).first()) == ("Bar", 0, 0, 0.0, 1)
+
+
+def test_null_keys_are_stored_before_a_load_is_refused(spark):
+    rows = spark.createDataFrame([("a", None), (None, 1), ("b", 2)], "name string, n int")
+    with pytest.raises(ValidationError) as error:
+        require_not_null(rows, ["name", "n"], "made_up")
+    assert spark.read.parquet(str(error.value).split(" in ")[-1]).count() == 2
+
+
+def test_keys_of_all_tables_are_checked_before_a_load(spark, data_root):
+    with pytest.raises(ValidationError, match="listed in"):
+        key_check.preload_key_check(spark, f"{data_root}/sf0.001", strict=True)
