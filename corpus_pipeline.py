@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import mixing, packing, pii, quality_rules, queries, simhash
+from tapline.llm import packing, pii, quality_rules, queries, simhash
 from tapline.llm.storage import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules or come from a failing source."""
+    """Drop documents that fail the quality rules or come from a failing source.
+
+    A null text is too short. Repeated rows are judged alike and stay or go together.
+    """
     judged = quality_rules.judge_documents(docs, carry=tuple(docs.columns))
     return judged.where("kept").select("row.*")
 
@@ -35,20 +38,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind; n_chars follows the text."""
+    """Replace personal data by its kind; n_chars, if there is such a column, follows the text. Null texts stay null."""
     redacted = docs.withColumn("text", F.explode(F.array(pii.redact(F.col("text")))))
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted.select(docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out toxic documents; repeat or leave out others so that the domains have their wanted part of all tokens."""
-    mixed = mixing.mix_to_targets(
-        docs, queries.labelled_domains(spark, data_dir), queries.DOMAIN_SHARES, whole=queries.WHOLE_DOMAIN)
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    mixed = queries.mix_documents(spark, docs, data_dir)
+    return mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents, each piece with its place in a training sequence."""
+    """Token ids of all documents, each piece with its place in a training sequence.
+
+    A null text is an empty document, which is its end token alone. Repeated documents are packed each.
+    """
     pieces = packing.token_pieces(docs, queries.default_vocabulary(), queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT)
     # Groups hold the token ids here, so they are smaller than for lengths alone.
     return packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS, packing.corpus_size(docs), group_size=16_000_000)

@@ -3,8 +3,8 @@
 A classifier learned from a table of labelled documents gives every document a probability for each domain,
 so a document can count partly for several. Rates, the expected number of copies of each document, start at one
 and are fitted by projected gradient descent, so that the expected tokens of each domain match their targets. A
-round only needs the sum over all documents of their tokens by domain; the rates themselves
-follow from the rounds' few numbers and are never stored.
+round only needs the sum over all documents of their tokens by domain. The rates follow from the rounds' few numbers; they
+are stored now and then, so that a round doesn't repeat all earlier ones.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tapline.llm.storage import stored
 
 FEATURES = 1 << 15
-CLEAR = 0.9  # a document with this probability clearly belongs to a domain
+STEPS_AT_ONCE = 10  # rounds after which the rates are stored
+LEAST_PROGRESS = 1e-3  # the fit ends when a round lowers the squared misses by less than this part
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,9 @@ class DomainModel:
 
 
 def _with_words(docs: DataFrame) -> DataFrame:
-    """Add _words (distinct, lower-case) and _tokens, the number of words."""
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    return docs.withColumn("_words", words).withColumn("_tokens", F.size("_words").cast("long")).withColumn(
-        "_words", F.array_distinct("_words"))
+    """Add _words, the distinct lower-case words of text."""
+    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
+    return docs.withColumn("_words", F.array_distinct(F.array_remove(words, "")))
 
 
 def _vectors(docs: DataFrame) -> DataFrame:
@@ -68,36 +68,46 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], sample_r
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """Add _tokens and _posterior, an array with the probability of each domain, to docs (text, ...)."""
-    counted = _with_words(docs)
+    """Add _posterior, an array with the probability of each domain, to docs (text, ...)."""
     if model.classifier is None:
         share = [1 / len(model.present) if i in model.present else 0.0 for i in range(len(model.domains))]
-        return counted.withColumn("_posterior", F.lit(share)).drop("_words")
+        return docs.withColumn("_posterior", F.lit(share))
     model.classifier.setFeaturesCol("_features").setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probability")
     found = vector_to_array("_probability")
     spread = [found[model.present.index(i)] if i in model.present else F.lit(0.0) for i in range(len(model.domains))]
-    return model.classifier.transform(_vectors(counted)).withColumn("_posterior", F.array(*spread)).drop(
+    return model.classifier.transform(_vectors(_with_words(docs))).withColumn("_posterior", F.array(*spread)).drop(
         "_words", "_features", "_probability")
 
 
-def _rates(posteriors: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """Rates after the given gradient steps, each projected back to numbers of at least 0."""
-    rates = np.ones(len(posteriors))
+def _rates(posteriors: np.ndarray, rates: np.ndarray, steps: list[np.ndarray], whole: int | None) -> np.ndarray:
+    """Rates after some more gradient steps, each projected back to what is allowed.
+
+    That is at least 0, and at least 1 for documents most likely of the domain whole.
+    """
+    least = np.zeros(len(rates)) if whole is None else (posteriors.argmax(axis=1) == whole).astype(float)
     for step in steps:
-        rates = np.maximum(rates - posteriors @ step, 0)
+        rates = np.maximum(rates - posteriors @ step, least)
     return rates
 
 
-def fit_rates(scored: DataFrame, shares: dict[str, float], domains: list[str], rounds: int = 200,
-              tolerance: float = 1e-3) -> list[np.ndarray]:
-    """Gradient steps that bring the tokens of each domain to its share of all tokens.
+def rate_of(posterior: Column, rate: Column, steps: list[np.ndarray], whole: int | None) -> Column:
+    """The rate of a document with the given domain probabilities after some more gradient steps."""
+    return F.pandas_udf(
+        lambda p, r: pd.Series(_rates(np.stack(p), r.to_numpy(), steps, whole) if len(p) else np.zeros(0)), "double")(posterior, rate)
+
+
+def fit_rates(scored: DataFrame, shares: dict[str, float], domains: list[str], whole: int | None = None,
+              tolerance: float = 1e-3) -> tuple[list[np.ndarray], list[float]]:
+    """Gradient steps that bring the tokens of each domain to its share of all tokens, and what each still misses.
 
     scored has _tokens and _posterior. Misses are measured relative to a domain's tokens, which bounds
     the curvature by one, so a step of one never overshoots. The fit ends when no domain misses its target by more
-    than tolerance of all tokens, after rounds rounds at the latest (targets can be out of reach, for
-    instance of a domain without documents). Domains without a share have no target: what documents of the others
-    hold of them doesn't count.
+    than tolerance of all tokens, or when rounds bring no more progress because targets are out of reach, for instance of
+    a domain without documents. Misses are parts of all tokens, above 0 for too many. Domains without a share have no
+    target: what documents of the others hold of them doesn't count.
     """
+    wanted = np.array([shares[d] > 0 for d in domains])
+    rates = scored.select("_tokens", "_posterior", F.lit(1.0).alias("_rate"))
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,29 +115,29 @@ def fit_rates(scored: DataFrame, shares: dict[str, float], domains: list[str], r
             for batch in batches:
                 if len(batch):
                     posteriors = np.stack(batch["_posterior"])
-                    sums += (batch["_tokens"].to_numpy() * _rates(posteriors, steps)) @ posteriors
+                    sums += (batch["_tokens"].to_numpy() * _rates(posteriors, batch["_rate"].to_numpy(), steps, whole)) @ posteriors
             yield pd.DataFrame({"domain": range(len(domains)), "tokens": sums})
 
-        rows = scored.select("_tokens", "_posterior").mapInPandas(add, "domain int, tokens double")
-        found = {r.domain: r.tokens for r in rows.groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()}
-        return np.array([found.get(i, 0.0) for i in range(len(domains))])
+        found = rates.mapInPandas(add, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()
+        tokens = {r.domain: r.tokens for r in found}
+        return np.array([tokens.get(i, 0.0) for i in range(len(domains))]) * wanted
 
-    wanted = np.array([shares[d] > 0 for d in domains])
-    start = totals([]) * wanted
-    everything = start.sum()
+    now = totals([])
+    everything = now.sum()
+    if not everything:
+        return [], [0.0] * len(domains)
     target = np.array([shares[d] for d in domains]) / sum(shares.values()) * everything
+    scale = np.maximum(now, 1e-6 * everything)
     steps: list[np.ndarray] = []
-    now = start
-    while everything and len(steps) < rounds and np.abs(now - target).max() > tolerance * everything:
-        steps.append((now - target) / np.maximum(start, 1e-6 * everything))
-        now = totals(steps) * wanted
-    return steps
-
-
-def rate_of(posterior: Column, steps: list[np.ndarray]) -> Column:
-    """The rate of a document with the given domain probabilities."""
-    return F.pandas_udf(
-        lambda p: pd.Series(_rates(np.stack(p), steps) if len(p) else np.zeros(0)), "double")(posterior)
+    stored_steps, before, left = 0, np.inf, ((now - target) ** 2 / scale).sum()
+    while np.abs(now - target).max() > tolerance * everything and left <= before * (1 - LEAST_PROGRESS):
+        steps.append((now - target) / scale)
+        if len(steps) - stored_steps == STEPS_AT_ONCE:
+            rates = stored(rates.withColumn("_rate", rate_of(F.col("_posterior"), F.col("_rate"), steps[stored_steps:], whole)), "rates")
+            stored_steps = len(steps)
+        now = totals(steps[stored_steps:])
+        before, left = left, ((now - target) ** 2 / scale).sum()
+    return steps, ((now - target) / everything).tolist()
 
 
 def _unwanted(posterior: Column, shares: dict[str, float], domains: list[str]) -> Column:
@@ -140,30 +150,32 @@ def _unwanted(posterior: Column, shares: dict[str, float], domains: list[str]) -
 
 
 def mix_to_targets(
-    docs: DataFrame, labels: DataFrame, shares: dict[str, float], keep: list[str] | None = None, whole: str | None = None
+    docs: DataFrame, labels: DataFrame, shares: dict[str, float], keep: list[str] | None = None, whole: str | None = None,
+    tokens: Column | None = None,
 ) -> DataFrame:
-    """Add tokens, posterior (by domain), rate and copies to docs (doc_id, text, ...).
-
-    shares gives each domain's part of all tokens. Documents most likely of a domain with a share of 0 get rate 0,
-    unless the labels name one domain only. If documents clearly of the domain whole would get rates under 1, all
-    rates are raised in proportion until none of them does. copies is the rate rounded up or down at random by a hash
-    of the document, so that its expected value is the rate. A null text has no tokens; it and ones without
-    known words get a rate like any other. Repeated rows get equal rates. The result has the columns of docs in
-    keep, or all of them; they mustn't be called like the new ones.
+    """Return row (a struct of the columns of docs in keep, or of all), tokens, posterior (by domain), rate, copies and missed.
+
+    docs needs doc_id and text. shares gives each domain's part of all tokens; tokens is the number of tokens of a
+    document, its length in characters if left out. Documents most likely of a domain with a share of 0 get rate 0,
+    unless the labels name one domain only. Those most likely of the domain whole get a rate of at least 1, even if that
+    domain then exceeds its share. missed, the same in all rows, tells by which part of all tokens each domain misses
+    its target. copies is the rate rounded up or down at random by a hash of the document, so that its expected value is
+    the rate. A null text has no tokens; it and ones without known words get a rate like any other. Repeated rows
+    get equal rates.
     """
     domains = sorted(shares)
+    least = domains.index(whole) if whole else None
     model = fit_domains(docs, labels, domains)
-    scored = stored(domain_posteriors(docs, model).select(*(keep or docs.columns), "_tokens", "_posterior"), "domains")
+    counted = docs.select(
+        F.struct(*(keep or docs.columns)).alias("row"), "doc_id", "text",
+        F.coalesce(tokens if tokens is not None else F.length("text"), F.lit(0)).cast("long").alias("_tokens"))
+    scored = stored(domain_posteriors(counted, model).select("row", "doc_id", "_tokens", "_posterior"), "domains")
     unwanted = _unwanted(F.col("_posterior"), shares, domains) if model.classifier else F.lit(False)
-    steps = fit_rates(scored.where(~unwanted), shares, domains)
-    rate = rate_of(F.col("_posterior"), steps)
-    if whole:
-        clear = scored.where(F.col("_posterior")[domains.index(whole)] >= CLEAR)
-        least = clear.select(rate.alias("rate")).agg(F.min("rate")).first()[0]
-        rate = rate / min(least or 1.0, 1.0)
+    steps, missed = fit_rates(scored.where(~unwanted), shares, domains, least)
+    rate = rate_of(F.col("_posterior"), F.lit(1.0), steps, least)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) / float(1 << 20)
     return (
         scored.withColumn("rate", F.when(unwanted, 0.0).otherwise(rate))
         .withColumn("copies", (F.floor("rate") + F.when(draw < F.col("rate") - F.floor("rate"), 1).otherwise(0)).cast("int"))
-        .withColumnsRenamed({"_tokens": "tokens", "_posterior": "posterior"})
+        .select("row", F.col("_tokens").alias("tokens"), F.col("_posterior").alias("posterior"), "rate", "copies", F.lit(missed).alias("missed"))
     )

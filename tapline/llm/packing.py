@@ -15,9 +15,10 @@ from functools import lru_cache
 from itertools import chain, combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,6 +49,16 @@ def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(vocabulary, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_count(text: Column, vocabulary: str) -> Column:
+    """Number of tokens of a text; a null text has none. vocabulary is a file that every executor has."""
+
+    def count(texts: pd.Series) -> pd.Series:
+        encoder = load_tokenizer(vocabulary)
+        return pd.Series([len(encoder.encode_to_numpy(text or "", allowed_special="all")) for text in texts], dtype="int64")
+
+    return F.pandas_udf(count, "long")(text)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int, end_id: int) -> DataFrame:
     """Tokenize docs (doc_id, text) and cut them into pieces of at most max_tokens.
 
@@ -113,13 +124,13 @@ class _Bins:
                 by_room[left].append(bin_)
         self.free = [self.capacity - sum(self.lengths[p] for p in pieces) for pieces in self.pieces]
 
-    def improve(self, rounds: int) -> None:
-        """Exchange pieces between bins that aren't full while that raises the sum of squared fills.
+    def improve(self) -> None:
+        """Exchange pieces between bins that aren't full until no exchange raises the sum of squared fills.
 
-        The fullest bin takes from the others: what raises it by more raises the sum by more, as the
-        sum grows whenever the fuller of two bins gains. A bin that can't gain any more is left alone.
+        The fullest bin takes from the others first. Every exchange raises the sum, so the search ends.
         """
-        for _ in range(rounds):
+        gained = True
+        while gained:
             gained = False
             under = sorted((b for b, free in enumerate(self.free) if free and self.pieces[b]), key=self.free.__getitem__)
             where: dict[int, set[int]] = {}
@@ -130,7 +141,7 @@ class _Bins:
             for bin_ in under:
                 for piece in self.pieces[bin_]:
                     self._drop(where, piece)  # from here on it only takes from emptier bins
-                while self.free[bin_] and (found := self._exchange(bin_, where)):
+                while self.free[bin_] and (found := self._exchange(bin_, where, home)):
                     out, into = found
                     source = home[into]
                     self.pieces[source].remove(into)
@@ -146,8 +157,6 @@ class _Bins:
                     self.free[bin_] -= gain
                     self.free[source] += gain
                     gained = True
-            if not gained:
-                break
 
     def _drop(self, where: dict[int, set[int]], piece: int) -> None:
         same = where[self.lengths[piece]]
@@ -155,8 +164,11 @@ class _Bins:
         if not same:
             del where[self.lengths[piece]]
 
-    def _exchange(self, bin_: int, where: dict[int, set[int]]) -> tuple[list[int], int] | None:
-        """The exchange that fills bin_ most: pieces to give (none, one or two) for one to take."""
+    def _exchange(self, bin_: int, where: dict[int, set[int]], home: dict[int, int]) -> tuple[list[int], int] | None:
+        """The exchange that fills bin_ most: pieces to give (none, one or two) for one to take.
+
+        With a gain of g, the sum of squares rises if the other bin has less than g more than this one.
+        """
         if not where:
             return None
         lengths, own, free = sorted(where), self.pieces[bin_], self.free[bin_]
@@ -169,18 +181,22 @@ class _Bins:
         for out in gives:
             given = sum(self.lengths[p] for p in out)
             at = bisect_right(lengths, given + free) - 1
-            if at >= 0 and lengths[at] - given > gain:
-                best, gain = (out, next(iter(where[lengths[at]]))), lengths[at] - given
+            if at < 0 or lengths[at] - given <= gain:
+                continue
+            most = lengths[at] - given
+            into = next((piece for piece in where[lengths[at]] if self.free[home[piece]] > free - most), None)
+            if into is not None:
+                best, gain = (out, into), most
                 if gain == free:
                     break
         return best
 
 
-def pack_lengths(lengths: list[int], capacity: int, rounds: int = 20) -> tuple[list[int], list[int]]:
+def pack_lengths(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """Sequence (numbered from 0) and offset for each piece; no sequence exceeds capacity."""
     bins = _Bins(lengths, capacity)
     bins.best_fit()
-    bins.improve(rounds)
+    bins.improve()
     sequence, offset = [0] * len(lengths), [0] * len(lengths)
     for number, pieces in enumerate(filter(None, bins.pieces)):
         at = 0
@@ -200,12 +216,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, size: int, group_size: int = 8
 
     size is the corpus_size of the documents that the pieces come from. Pieces are dealt by hash to groups
     that stand for about group_size of it, each packed on its own; a group leaves a few sequences unfilled at
-    most. The hash takes all columns, so that many pieces of one doc_id, or of none, fall into different groups.
+    most. The hash takes all columns and the row's place, so that many equal pieces, too, fall into different groups.
     Full pieces make up their own sequences. Every column of pieces is kept, so pass narrow ones
-    unless the sequences themselves are wanted.
+    unless the sequences themselves are wanted; earlier ones named sequence_id or offset are replaced. No pieces make no sequences.
     """
+    pieces = pieces.drop("pack_group", "sequence_id", "offset")
     groups = max(1, -(-size // group_size))
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(*pieces.columns, F.monotonically_increasing_id()), F.lit(groups)))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

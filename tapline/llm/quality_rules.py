@@ -35,32 +35,25 @@ def _bound(value: Column, body) -> Column:
 def repeated_window_words(words: Column, width: int = REPEAT_WINDOW) -> Column:
     """Number of words that lie in a window of width words found at least twice in the array.
 
-    Every window becomes a number with its hash in the upper and its position in the lower bits. Sorted,
-    equal windows are neighbours; the number of bits for positions follows the array's length.
+    Windows are sorted by hash, so equal ones are neighbours; their words are compared to be sure.
     """
 
     def count(words: Column) -> Column:
-        bits = F.length(F.bin(F.size(words)))
         windows = F.transform(
             F.slice(words, 1, F.size(words) - (width - 1)),
-            lambda word, at: F.call_function(
-                "shiftleft", F.xxhash64(word, *(F.get(words, at + i) for i in range(1, width))), bits
-            ).bitwiseOR(at.cast("long")),
+            lambda word, at: F.struct(F.xxhash64(word, *(F.get(words, at + i) for i in range(1, width))).alias("hash"), at.alias("at")),
         )
-        return _bound(F.sort_array(windows), lambda found: covered(found, bits))
-
-    def covered(windows: Column, bits: Column) -> Column:
-        def key(window: Column) -> Column:
-            return F.call_function("shiftright", window, bits)
+        return _bound(F.sort_array(windows), lambda found: covered(words, found))
 
+    def covered(words: Column, windows: Column) -> Column:
         def same(window: Column, other: Column) -> Column:
-            return F.coalesce(key(window) == key(other), F.lit(False))
+            equal = F.slice(words, window["at"] + 1, width) == F.slice(words, other["at"] + 1, width)
+            return F.when(window["hash"] == other["hash"], equal).otherwise(False)
 
         repeated = F.filter(
             windows, lambda w, at: same(w, F.get(windows, at + 1)) | same(w, F.get(windows, at - 1))
         )
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        places = F.sort_array(F.transform(repeated, lambda w: w.bitwiseAND(mask)))
+        places = F.sort_array(F.transform(repeated, lambda w: w["at"]))
         return _bound(places, lambda places: F.aggregate(
             F.transform(places, lambda p, at: F.least(F.lit(width), F.coalesce(F.get(places, at + 1) - p, F.lit(width)))),
             F.lit(0).cast("long"), lambda total, step: total + step,

@@ -114,10 +114,16 @@ def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("domain"))
 
 
+def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """docs with the rates of the wanted mix, in tokens of the default vocabulary."""
+    return mixing.mix_to_targets(
+        docs, labelled_domains(spark, data_dir), DOMAIN_SHARES, keep, WHOLE_DOMAIN, packing.token_count(F.col("text"), default_vocabulary()))
+
+
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain probabilities of every document and the rate at which to sample it for the wanted mix."""
-    return mixing.mix_to_targets(
-        _table(spark, data_dir, "documents"), labelled_domains(spark, data_dir), DOMAIN_SHARES, keep=["doc_id"], whole=WHOLE_DOMAIN)
+    return mix_documents(spark, _table(spark, data_dir, "documents"), data_dir, keep=["doc_id"]).select(
+        "row.doc_id", "tokens", "posterior", "rate", "copies", "missed")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Web archives in the WARC format, compressed record by record with a shared Zstandard dictionary.
 
-Each file starts with a skippable frame that holds a dictionary built from its own first records. Every
+Each file starts with a skippable frame that holds a dictionary built from records of all parts of the file. Every
 record is a frame of its own, so that single records can be read by offset. A page with the same
 payload as another is archived as a revisit record, which names the record that has the payload.
 """
@@ -28,7 +28,7 @@ from tapline.session import new_work_dir
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 4 << 20
-LEAST_SAMPLES = 16
+FILE_BYTES = 256 << 20  # records, before compression, after which a new file begins
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILES_SCHEMA = "path string, records long, bytes long"
 RECORDS_SCHEMA = (
@@ -40,9 +40,13 @@ def _record_id(page_id: int | None) -> str:
     return f"<urn:page:{page_id}>"
 
 
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
+
+
 def _record(page_id: int, url: str | None, payload: bytes, response: int | None, date: str) -> bytes:
     """A record of a page; response is the page that a revisit refers to, or None."""
-    digest = base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
+    digest = _digest(payload)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if response is None else b"")
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or f"urn:page:{page_id}")
@@ -64,40 +68,40 @@ def _filesystem(uri: str) -> tuple[FileSystem, str]:
 def _compressor(samples: list[bytes]) -> tuple[bytes, zstandard.ZstdCompressor]:
     """The leading frame with a dictionary built from the samples, and a compressor that uses it.
 
-    A file with too few records for a dictionary has no such frame.
+    Samples that are too few or too different to choose from are the dictionary themselves.
     """
-    if len(samples) < LEAST_SAMPLES:
-        return b"", zstandard.ZstdCompressor()
     try:
         dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, samples)) // 8), samples, level=3)
-    except zstandard.ZstdError:  # the records have nothing in common
-        return b"", zstandard.ZstdCompressor()
+    except zstandard.ZstdError:
+        dictionary = zstandard.ZstdCompressionDict(b"".join(samples)[-DICTIONARY_BYTES:], zstandard.DICT_TYPE_RAWCONTENT)
     data = zstandard.ZstdCompressor().compress(dictionary.as_bytes())
     return struct.pack("<II", DICTIONARY_FRAME, len(data)) + data, zstandard.ZstdCompressor(dict_data=dictionary)
 
 
 def _write_file(directory: str, records: Iterator[bytes]) -> tuple[str, int, int] | None:
-    """Write an archive under a name of its own, so that a repeated task can't touch an earlier one's file."""
-    samples, size = [], 0
+    """Write the next records, up to FILE_BYTES, to an archive; None if there are none.
+
+    They wait, lightly compressed, until the dictionary has been built from a sample of all. The archive has a name of
+    its own, so that a repeated task can't touch an earlier one's file.
+    """
+    light, plain = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+    waiting, size = [], 0
     for record in records:
-        samples.append(record)
+        waiting.append(light.compress(record))
         size += len(record)
-        if size >= SAMPLE_BYTES:
+        if size >= FILE_BYTES:
             break
-    if not samples:
+    if not waiting:
         return None
     path = f"{directory}/{uuid.uuid4().hex}.warc.zst"
     filesystem, local = _filesystem(path)
-    frame, compressor = _compressor(samples)
-    count = 0
+    frame, compressor = _compressor([plain.decompress(record) for record in waiting[::-(-size // SAMPLE_BYTES)]])
     with filesystem.open_output_stream(local) as out:
         out.write(frame)
-        for some in (samples, records):
-            for record in some:
-                out.write(compressor.compress(record))
-                count += 1
+        for record in waiting:
+            out.write(compressor.compress(plain.decompress(record)))
         written = out.tell()
-    return path, count, written
+    return path, len(waiting), written
 
 
 def write_archives(pages: DataFrame, directory: str | None = None) -> DataFrame:
@@ -127,7 +131,7 @@ def write_archives(pages: DataFrame, directory: str | None = None) -> DataFrame:
             _record(page_id.as_py(), url.as_py(), html.as_py(), response.as_py(), date)
             for batch in batches for page_id, url, html, response in zip(*batch.columns, strict=True)
         )
-        if file := _write_file(directory, records):
+        while file := _write_file(directory, records):
             yield pa.RecordBatch.from_arrays([pa.array([value]) for value in file], ["path", "records", "bytes"])
 
     rows = pages.join(repeated, "digest", "left").select(
@@ -178,7 +182,8 @@ def read_records(stream: io.RawIOBase) -> Iterator[tuple[dict[str, str], dict[st
 def read_archives(files: DataFrame) -> DataFrame:
     """Read archives (column path) back: a row for each record, with the payload that it holds itself.
 
-    payload_bytes and payload_digest (base32 SHA-1) are those of the full payload, also for revisits.
+    payload_bytes and payload_digest (base32 SHA-1) are those of the full payload. They are worked out from the payload and
+    must equal what the record says, or reading fails; revisit records hold no payload, so theirs are taken as they are.
     """
 
     def page(urn: str | None) -> int | None:
@@ -193,8 +198,11 @@ def read_archives(files: DataFrame) -> DataFrame:
             with filesystem.open_input_stream(local) as stream:
                 rows, size = [], 0
                 for warc, http, payload in read_records(stream):
-                    rows.append((page(warc["WARC-Record-ID"]), warc["WARC-Target-URI"], warc["WARC-Type"],
-                                 int(http["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha1:"),
+                    said = int(http["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha1:")
+                    held = said if warc["WARC-Type"] == "revisit" else (len(payload), _digest(payload))
+                    if held != said:
+                        raise ValueError(f"damaged payload of {warc['WARC-Record-ID']} in {path}: {held} instead of {said}")
+                    rows.append((page(warc["WARC-Record-ID"]), warc["WARC-Target-URI"], warc["WARC-Type"], *held,
                                  page(warc.get("WARC-Refers-To")), payload))
                     size += len(payload)
                     if size > SAMPLE_BYTES or len(rows) >= 1000:

@@ -15,6 +15,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 import corpus_pipeline
 import plain
+from tapline.llm.license_texts import TEXTS
 from tapline.llm import (
     chat_format, language_id, licenses, mixing, neighbours, packing, pii, quality_rules, queries, simhash, warc,
 )
@@ -105,6 +106,12 @@ def test_quality_measures_and_hosts(spark, docs, texts):
     assert all(r.kept for r in judged if r.host != "bad")
 
 
+def test_many_different_words_are_no_repeats(spark):
+    """Three million words, of which only the last three repeat earlier ones."""
+    words = F.concat(F.transform(F.sequence(F.lit(1), F.lit(3_000_000)), lambda i: i.cast("string")), F.array(*map(F.lit, "789")))
+    assert spark.range(1).select(quality_rules.repeated_window_words(words).alias("n")).first().n == 6
+
+
 def test_packed_pieces_hold_the_documents(docs, texts):
     vocabulary = queries.default_vocabulary()
     tokenizer = Tokenizer.from_file(vocabulary)
@@ -127,14 +134,34 @@ def test_packing_is_gapless_and_tight():
     assert max(filled.values()) <= 100 and len(filled) <= 1.02 * sum(lengths) / 100 + 1
     bins = packing._Bins([60, 50, 40, 30, 20], 100)
     bins.pieces, bins.free = [[0, 3], [1], [2, 4]], [10, 50, 40]
-    bins.improve(20)
+    bins.improve()
     assert sorted(bins.free) == [0, 0, 100]  # exchanges empty a bin
 
 
 def test_exchanges_try_all_pieces_of_a_sequence():
     bins = packing._Bins([7] * 12 + [3, 5, 16], 100)
     bins.pieces, bins.free = [[*range(14)], [14]], [8, 84]
-    assert bins._exchange(0, {16: {14}}) == ([12, 13], 14)
+    assert bins._exchange(0, {16: {14}}, {14: 1}) == ([12, 13], 14)
+
+
+def test_every_exchange_raises_the_squared_fill(monkeypatch):
+    rng = random.Random(7)
+    fills, exchange = [], packing._Bins._exchange
+
+    def watched(bins, *args):
+        fills.append(sum((bins.capacity - free) ** 2 for free in bins.free))
+        return exchange(bins, *args)
+
+    monkeypatch.setattr(packing._Bins, "_exchange", watched)
+    for _ in range(5):
+        bins = packing._Bins([rng.randint(1, 60) for _ in range(600)], 100)
+        for first in range(0, 600, 3):  # made-up bad packing
+            if sum(bins.lengths[first:first + 3]) <= 100:
+                bins.pieces.append([first, first + 1, first + 2])
+        bins.free = [100 - sum(bins.lengths[p] for p in pieces) for pieces in bins.pieces]
+        fills.clear()
+        bins.improve()
+        assert fills == sorted(fills) and fills[-1] > fills[0]
 
 
 def test_personal_data_and_redaction(docs, texts):
@@ -206,6 +233,16 @@ def test_archives_are_read_back(spark, work):
         assert r.payload == (b"" if page_id in refers else data)
 
 
+def test_damaged_archives_are_noticed(spark, work):
+    record = warc._record(1, "u", b"made-up page", None, "2024-01-01T00:00:00Z").replace(b"made-up", b"changed")
+    file = warc._write_file(f"file://{work}", iter([record]))
+    files = spark.createDataFrame([file], warc.FILES_SCHEMA)
+    with pytest.raises(Exception, match="damaged payload of <urn:page:1>"):
+        warc.read_archives(files).collect()
+    empty = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"))
+    assert warc.read_archives(empty).collect() == []
+
+
 def test_license_names_and_notices(spark, docs, texts):
     found = {}
     for r in licenses.license_spans(docs).where("phrase").collect():
@@ -219,6 +256,14 @@ def test_license_names_and_notices(spark, docs, texts):
     assert [(s.doc_id, s.label, s.start) for s in spans] == [(1, "bsd", 1)]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    """Whole texts with a made-up owner, a word changed and two left out; each has only its own label."""
+    rows = [(label, f"Copyright Ada B. {text} Some code follows.".replace("software", "code", 1).replace(" the ", " ", 2)) for label, text in TEXTS.items()]
+    found = licenses.license_spans(spark.createDataFrame(rows, "doc_id string, text string").withColumn("license", F.lit("extra")))
+    assert {(r.doc_id, r.label) for r in found.where("NOT phrase").collect()} == {(label, label) for label in TEXTS}
+    assert licenses.license_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_notices_with_additions(spark):
     notice = next(text for text, label in licenses.NOTICES.items() if label == "bsd").split()
     # Made-up changes of the notice: one long addition, many short ones, its words far apart, a partial copy before a whole one.
@@ -243,6 +288,25 @@ def test_rates_meet_the_targets(spark):
     assert mixing.mix_to_targets(docs, labels.limit(0), {"a": 0.5, "b": 0.5}).where("rate = 1").count() == 402
 
 
+def test_targets_out_of_reach(spark):
+    """A small share for a domain that stays whole, in a table whose columns are called like results."""
+    rng = random.Random(3)
+    rows = [(i, sentence(30, rng, LANGUAGES["xx" if i % 4 else "yy"])) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"tokens": F.lit(1), "rate": F.lit("x"), "row": F.lit(0)})
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 4 == 0, "b").otherwise("a").alias("domain"))
+    mixed = mixing.mix_to_targets(docs, labels, {"a": 0.05, "b": 0.95}, whole="a").collect()
+    assert all(r.rate >= 1 for r in mixed) and max(r.copies for r in mixed) < 10
+    assert mixed[0].missed[0] > 0.5 and mixed[0].row.rate == "x"
+
+
+def test_long_fits_store_their_rates(spark, monkeypatch):
+    scored = spark.createDataFrame([(10, [0.5, 0.5]), (10, [0.6, 0.4]), (5, [0.45, 0.55])], "_tokens long, _posterior array<double>")
+    steps, missed = mixing.fit_rates(scored, {"a": 0.55, "b": 0.45}, ["a", "b"], tolerance=0.02)
+    monkeypatch.setattr(mixing, "STEPS_AT_ONCE", 2)
+    again, _ = mixing.fit_rates(scored, {"a": 0.55, "b": 0.45}, ["a", "b"], tolerance=0.02)
+    assert len(steps) > 2 and np.allclose(steps, again) and max(map(abs, missed)) < 0.02
+
+
 def test_toxic_documents_go_and_good_ones_stay(spark, work):
     rng = random.Random(6)
     # Made-up documents: 94% good, 3% poor and 3% toxic, each kind with words of its own.
