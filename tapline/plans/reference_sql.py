@@ -392,3 +392,57 @@ stocked AS (SELECT u.*, c.stock FROM used u ASOF LEFT JOIN counts c ON c.bar = u
 SELECT bar, glass, max(n), arg_max(date, (n, -epoch_us(date))), arg_max(coalesce(stock, -1), (n, -epoch_us(date))),
        count(*) FILTER (WHERE n > stock)
 FROM stocked GROUP BY ALL""")
+
+GLASS_LOSS_RATE_SQL = _both(f"""
+WITH {_FACT.strip()},
+deltas AS (
+  SELECT bar, glass_type, counted_at, stock, lag(counted_at) OVER w AS since, lag(stock) OVER w AS before
+  FROM (SELECT bar, glass_type, counted_at, max(stock) AS stock FROM stock_stage GROUP BY ALL)
+  WINDOW w AS (PARTITION BY bar, glass_type ORDER BY counted_at)),
+fell AS (
+  SELECT d.bar, d.glass_type, d.counted_at, any_value(before - stock) AS lost, count(f.date) AS served
+  FROM deltas d LEFT JOIN fact f ON f.bar = d.bar AND f.glass = d.glass_type AND f.date >= since AND f.date < counted_at
+  WHERE stock <= before GROUP BY ALL)
+SELECT bar, glass_type, count(*), sum(lost)::BIGINT, sum(served)::BIGINT, 1000.0 * sum(lost) / nullif(sum(served), 0) FROM fell GROUP BY ALL""")
+
+LIKE_FOR_LIKE_REVENUE_SQL = _sales("""
+WITH months AS (SELECT location, date_trunc('month', time)::TIMESTAMP AS month, sum(amount) AS revenue FROM sales WHERE location IS NOT NULL GROUP BY ALL),
+calendar AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM months)
+SELECT strftime(c.month, '%Y-%m-%dT%H:%M:%S'), count(m.location), coalesce(sum(m.revenue), 0.0), count(p.location),
+       coalesce(sum(m.revenue) FILTER (WHERE p.location IS NOT NULL), 0.0), coalesce(sum(p.revenue), 0.0),
+       sum(m.revenue) FILTER (WHERE p.location IS NOT NULL) / sum(p.revenue)
+FROM calendar c LEFT JOIN months m ON m.month = c.month LEFT JOIN months p ON p.location = m.location AND p.month = m.month - INTERVAL 1 YEAR
+GROUP BY c.month""")
+
+MENU_HISTORY_SCD2_SQL = _both(_ROUNDS + """,
+listings AS (
+  SELECT g.glass, d.drink, g.round_start, p.drink IS NOT NULL AS listed
+  FROM round_glasses g JOIN (SELECT DISTINCT glass, drink FROM round_pairs WHERE drink IS NOT NULL) d ON d.glass = g.glass
+  LEFT JOIN round_pairs p ON p.glass = g.glass AND p.drink = d.drink AND p.round_no = g.round_no),
+turns AS (SELECT * FROM listings QUALIFY listed IS DISTINCT FROM lag(listed) OVER (PARTITION BY glass, drink ORDER BY round_start)),
+versions AS (SELECT *, lead(round_start) OVER (PARTITION BY glass, drink ORDER BY round_start) AS valid_to FROM turns)
+SELECT glass, v.drink, round_start, valid_to, valid_to IS NULL, count(s.time), coalesce(sum(s.amount), 0.0)
+FROM versions v LEFT JOIN sales s ON s.drink = v.drink AND s.time >= round_start AND (valid_to IS NULL OR s.time < valid_to)
+WHERE listed GROUP BY ALL""")
+
+SALES_RECONCILIATION_SQL = _both(f"""
+WITH received AS (
+  SELECT location, reason IS NOT NULL AS rejected FROM till_checked WHERE is_data
+  UNION ALL SELECT location, time IS NULL OR raw_drink IS NULL OR amount IS NULL OR NOT amount > 0 FROM api_parsed),
+menu_drinks AS (SELECT drink, count(*) AS glasses FROM cocktails GROUP BY drink),
+placed AS (
+  SELECT s.*, s.location IN (SELECT bar FROM bars) AS known, l.glasses FROM sales s LEFT JOIN menu_drinks l ON l.drink = s.drink),
+lost AS (
+  SELECT {_TITLE.format(x="bar")} AS location FROM pb WHERE batch_id NOT IN (SELECT batch_id FROM readable)
+  UNION ALL SELECT DISTINCT ON (line_id) {_TITLE.format(x="feed")} FROM till_lines WHERE file_id NOT IN (SELECT file_id FROM feed_files)),
+a AS (SELECT location, count(*) AS received, count(*) FILTER (WHERE rejected) AS rejected FROM received GROUP BY ALL),
+b AS (
+  SELECT location, count(*) AS staged, count(*) FILTER (WHERE NOT known) AS unknown_bar, count(*) FILTER (WHERE known AND glasses IS NULL) AS unlisted,
+         coalesce(sum(glasses) FILTER (WHERE known), 0)::BIGINT AS fact_rows, count(*) FILTER (WHERE known AND glasses > 0) AS matched,
+         coalesce(sum(amount) FILTER (WHERE NOT known OR glasses IS NULL), 0.0) AS lost_revenue,
+         coalesce(sum(amount::DECIMAL(18,2) * glasses) FILTER (WHERE known), 0)::DECIMAL(28,2) AS fact_revenue FROM placed GROUP BY ALL),
+c AS (SELECT location, count(*) AS unreadable FROM lost GROUP BY ALL)
+SELECT location, coalesce(received, 0), coalesce(rejected, 0), coalesce(received, 0) - coalesce(rejected, 0) - coalesce(staged, 0), coalesce(staged, 0),
+       coalesce(unknown_bar, 0), coalesce(unlisted, 0), coalesce(fact_rows - matched, 0), coalesce(fact_rows, 0), coalesce(lost_revenue, 0),
+       coalesce(fact_revenue, 0)::DECIMAL(28,2), coalesce(unreadable, 0)
+FROM a FULL JOIN b USING (location) FULL JOIN c USING (location)""")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapline.functions.dates import hour_key, seconds_between, truncate_hour
+from tapline.functions.dates import hour_key, seconds_between, time_spine, truncate_hour
 from tapline.functions.text import title_case
 from tapline.operators.sampling import sample_per_group
 from tapline.operators.stats import exact_median
@@ -349,9 +349,34 @@ def new_drinks(responses: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def like_for_like(sales: DataFrame) -> DataFrame:
+    """Revenue per month, and that of the bars which also sold in the same month a year earlier, then and now.
+
+    Every month from the first sale to the last has a row. Sales without a location are left out.
+    """
+    spark = sales.sparkSession
+    months = checkpointed(sales.where("location IS NOT NULL").groupBy("location", F.trunc(_day(), "month").alias("month")).agg(
+        F.sum("amount").alias("revenue")))  # one row for each bar and month
+    first, last = months.agg(F.min("month"), F.max("month")).first()
+    calendar = time_spine(spark, str(first or "2000-01-01"), str(last or "1999-01-01"), "MS")
+    earlier = months.select("location", F.add_months("month", 12).alias("month"), F.col("revenue").alias("previous"))
+    same = F.col("previous").isNotNull()
+    compared = months.join(earlier, ["location", "month"], "left").groupBy(F.col("month").cast("timestamp_ntz").alias("ts")).agg(
+        F.count("*").alias("bars"), F.sum("revenue").alias("revenue"), F.count_if(same).alias("same_bars"),
+        F.sum(F.when(same, F.col("revenue"))).alias("same_revenue"), F.sum("previous").alias("previous_revenue"))
+    return calendar.join(compared, "ts", "left").select(
+        hour_key("ts").alias("date_id"), *(F.coalesce(c, F.lit(0).cast(kind)).alias(c) for c, kind in (
+            ("bars", "long"), ("revenue", "double"), ("same_bars", "long"), ("same_revenue", "double"), ("previous_revenue", "double"))),
+        F.try_divide("same_revenue", "previous_revenue").alias("growth"))
+
+
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 
+def like_for_like_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return like_for_like(staging.conformed_sales(spark, data_dir))
+
+
 def batch_latency(pos_batches: DataFrame) -> DataFrame:
     """Per bar: number of API batches and exact quantiles of the whole seconds from sending to receipt.
 

@@ -1,8 +1,8 @@
 """Staging: raw landed inputs to the four conformed stage tables, plus the calendar.
 
-The DataFrame functions here are lazy plans over the landed tables. The ``*_job`` style
-functions of (spark, data_dir) run a whole staging step: they write the stage and its reject
-table to a fresh folder under the checkpoint folder and return the stage read back.
+The DataFrame functions here are lazy plans over the landed tables. The ``*_job`` style functions of (spark, data_dir) run a
+whole staging step: they replace the stage in stage_root, by default a fresh folder under the checkpoint folder, and
+return it read back. Rejects are added to a table beside it, a version for each run.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.functions.text import title_case
-from tapline.sinks.tables import stage_replace, write_table
+from tapline.sinks.tables import add_version, stage_replace, write_table
 from tapline.session import new_work_dir
-from tapline.sources import menu, pos, stock, till
+from tapline.sources import menu, pos, stock, stock_files, till
 from tapline.sources.landing import read_table
 from tapline.operators.quality import ValidationError, raise_if_failures
 
@@ -63,7 +63,7 @@ def till_rejects(records: DataFrame) -> DataFrame:
     )
 
 
-def ingest_till_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def ingest_till_files(spark: SparkSession, data_dir: str, strict: bool = False, stage_root: str | None = None) -> DataFrame:
     """Read, check and tag every till file; stage the passing sales and quarantine the rest.
 
     Lines are parsed once: each data line is written with its outcome (a partition for passing
@@ -79,21 +79,22 @@ def ingest_till_files(spark: SparkSession, data_dir: str, strict: bool = False)
         f"{work}/parsed_lines", partition_by=["outcome"],
     )
     parsed = spark.read.parquet(f"{work}/parsed_lines")
-    write_table(till_rejects(parsed.where(F.col("outcome") == "reject")), f"{work}/sales_rejects")
+    stage_root = stage_root or work
+    rejects = add_version(till_rejects(parsed.where(F.col("outcome") == "reject")), f"{stage_root}/sales_rejects")
     if strict:
-        raise_if_failures(spark.read.parquet(f"{work}/sales_rejects"), ["location", "reason"], "till files")
+        raise_if_failures(rejects, ["location", "reason"], "till files")
     passing = parsed.where(F.col("outcome") == "pass").select(*SALES_COLUMNS).distinct()
-    return stage_replace(passing, f"{work}/tmp_transactions")
+    return stage_replace(passing, f"{stage_root}/tmp_transactions")
 
 
-def ingest_pos_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_pos_batches(spark: SparkSession, data_dir: str, stage_root: str | None = None) -> DataFrame:
     """Parse the API sale batches into the conformed sales shape and stage them.
 
     Unreadable bodies are kept whole in a reject table beside the stage.
     """
     batches = read_table(spark, data_dir, "pos_batches")
-    work = new_work_dir(spark, "pos")
-    write_table(pos.body_rejects(batches).dropDuplicates(["batch_id"]), f"{work}/pos_rejects")
+    work = stage_root or new_work_dir(spark, "pos")
+    add_version(pos.body_rejects(batches).dropDuplicates(["batch_id"]), f"{work}/pos_rejects")
     return stage_replace(pos.api_sales(pos.sale_records(batches)), f"{work}/tmp_api_transactions")
 
 
@@ -118,19 +119,19 @@ def menu_stage_of(responses: DataFrame) -> DataFrame:
     return pairs.distinct().select(title_case("glass").alias("glass"), title_case("drink").alias("drink"))
 
 
-def stage_glasses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_glasses(spark: SparkSession, data_dir: str, stage_root: str | None = None) -> DataFrame:
     """Stage the glass list of the drinks API; raise if no stored response holds one."""
     responses = read_table(spark, data_dir, "menu_responses")
     if menu.latest_glass_list(responses).isEmpty():
         raise ValidationError("no stored answer of the drinks API holds a list of glasses")
-    work = new_work_dir(spark, "glasses")
+    work = stage_root or new_work_dir(spark, "glasses")
     return stage_replace(glass_stage_of(responses), f"{work}/tmp_glasses")
 
 
-def stage_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_menu(spark: SparkSession, data_dir: str, stage_root: str | None = None) -> DataFrame:
     """Stage which drinks are served in which glass."""
     responses = read_table(spark, data_dir, "menu_responses")
-    work = new_work_dir(spark, "menu")
+    work = stage_root or new_work_dir(spark, "menu")
     return stage_replace(menu_stage_of(responses), f"{work}/tmp_cocktails")
 
 
@@ -141,14 +142,23 @@ def stock_stage_of(stock_counts: DataFrame) -> DataFrame:
     return stock.stock_stage(stock.stock_records(stock_counts))
 
 
-def stage_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_stock(spark: SparkSession, data_dir: str, stage_root: str | None = None) -> DataFrame:
     """Clean and validate the stock counts; failing rows go to a reject table beside the stage."""
     records = stock.stock_records(read_table(spark, data_dir, "stock_counts"))
-    work = new_work_dir(spark, "stock")
-    write_table(records.where(~F.col("passes")), f"{work}/stock_rejects")
+    work = stage_root or new_work_dir(spark, "stock")
+    add_version(records.where(~F.col("passes")), f"{work}/stock_rejects")
     return stage_replace(stock.stock_stage(records), f"{work}/tmp_stocks")
 
 
+def ingest_stock_files(spark: SparkSession, data_dir: str, stage_root: str | None = None) -> DataFrame:
+    """Read the bars' inventory files into the stock stage; failing lines go to a reject table beside it."""
+    work, stage = new_work_dir(spark, "stock-files"), ["glass_type", "stock", "bar", "counted_at"]
+    write_table(stock_files.stock_line_records(read_table(spark, data_dir, "stock_lines")), work)
+    records, stage_root = spark.read.parquet(work), stage_root or f"{work}-stage"
+    add_version(records.where("reason IS NOT NULL"), f"{stage_root}/stock_line_rejects")
+    return stage_replace(records.where("reason IS NULL").select(stage).distinct(), f"{stage_root}/tmp_stocks")
+
+
 # ---------------------------------------------------------------- live API
 
 

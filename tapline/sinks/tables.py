@@ -69,6 +69,16 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     return table.where(F.col("snapshot") == newest).drop("snapshot")
 
 
+def add_version(df: DataFrame, path: str) -> DataFrame:
+    """Add df to the table at path as a version of its own and return it read back, also if it has no rows."""
+    snapshot = new_snapshot_id()
+    write_table(df.withColumn("snapshot", F.lit(snapshot)), path, mode="append", partition_by=["snapshot"])
+    table = read_if_exists(df.sparkSession, path)
+    if table is None:
+        return df.sparkSession.createDataFrame([], df.schema)
+    return table.where(F.col("snapshot") == snapshot).drop("snapshot")
+
+
 def stage_replace(df: DataFrame, path: str) -> DataFrame:
     """Make df the current version of the staging table at path, unless it has no rows.
 
