@@ -24,7 +24,8 @@ from tapline.llm.storage import stored
 
 FEATURES = 1 << 15
 STEPS_AT_ONCE = 10  # rounds after which the rates are stored
-LEAST_PROGRESS = 1e-3  # the fit ends when a round lowers the squared misses by less than this part
+LEAST_PROGRESS = 0.01  # the fit ends when a round lowers the squared misses by less than this part
+LENGTHS = (1, 4, 16, 64)  # of a gradient step; each round tries all and takes the best
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], sample_r
         return DomainModel(domains, present or list(range(len(domains))), None)
     number = F.array_position(F.lit([domains[i] for i in present]), F.col("domain")) - 1
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # about sample_rows rows
-    training = _vectors(_with_words(rows)).select("_features", number.cast("double").alias("label"))
+    # Stored, so that the learner's many rounds run over the sample's few partitions, not over those of all documents.
+    training = stored(_vectors(_with_words(rows)).select("_features", number.cast("double").alias("label")), "training")
     learner = LogisticRegression(featuresCol="_features", family="multinomial", maxIter=30, regParam=0.02)
     return DomainModel(domains, present, learner.fit(training))
 
@@ -101,7 +103,7 @@ def fit_rates(scored: DataFrame, shares: dict[str, float], domains: list[str], w
     """Gradient steps that bring the tokens of each domain to its share of all tokens, and what each still misses.
 
     scored has _tokens and _posterior. Misses are measured relative to a domain's tokens, which bounds
-    the curvature by one, so a step of one never overshoots. The fit ends when no domain misses its target by more
+    the curvature by one, so a step of one never overshoots; each round also tries longer ones. The fit ends when no domain misses its target by more
     than tolerance of all tokens, or when rounds bring no more progress because targets are out of reach, for instance of
     a domain without documents. Misses are parts of all tokens, above 0 for too many. Domains without a share have no
     target: what documents of the others hold of them doesn't count.
@@ -109,34 +111,41 @@ def fit_rates(scored: DataFrame, shares: dict[str, float], domains: list[str], w
     wanted = np.array([shares[d] > 0 for d in domains])
     rates = scored.select("_tokens", "_posterior", F.lit(1.0).alias("_rate"))
 
-    def totals(steps: list[np.ndarray]) -> np.ndarray:
+    def totals(steps: list[np.ndarray], last: list[np.ndarray]) -> np.ndarray:
+        """Tokens by domain after the steps and each of the last ones."""
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sums = np.zeros(len(domains))
+            sums = np.zeros((len(last), len(domains)))
             for batch in batches:
                 if len(batch):
-                    posteriors = np.stack(batch["_posterior"])
-                    sums += (batch["_tokens"].to_numpy() * _rates(posteriors, batch["_rate"].to_numpy(), steps, whole)) @ posteriors
-            yield pd.DataFrame({"domain": range(len(domains)), "tokens": sums})
+                    posteriors, tokens = np.stack(batch["_posterior"]), batch["_tokens"].to_numpy()
+                    now = _rates(posteriors, batch["_rate"].to_numpy(), steps, whole)
+                    sums += [(tokens * _rates(posteriors, now, [step], whole)) @ posteriors for step in last]
+            yield pd.DataFrame({"cell": range(sums.size), "tokens": sums.ravel()})
 
-        found = rates.mapInPandas(add, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()
-        tokens = {r.domain: r.tokens for r in found}
-        return np.array([tokens.get(i, 0.0) for i in range(len(domains))]) * wanted
+        found = rates.mapInPandas(add, "cell int, tokens double").groupBy("cell").agg(F.sum("tokens").alias("tokens")).collect()
+        tokens = {r.cell: r.tokens for r in found}
+        return np.array([tokens.get(i, 0.0) for i in range(len(last) * len(domains))]).reshape(len(last), -1) * wanted
 
-    now = totals([])
+    now = totals([], [np.zeros(len(domains))])[0]
     everything = now.sum()
     if not everything:
         return [], [0.0] * len(domains)
     target = np.array([shares[d] for d in domains]) / sum(shares.values()) * everything
     scale = np.maximum(now, 1e-6 * everything)
     steps: list[np.ndarray] = []
-    stored_steps, before, left = 0, np.inf, ((now - target) ** 2 / scale).sum()
-    while np.abs(now - target).max() > tolerance * everything and left <= before * (1 - LEAST_PROGRESS):
-        steps.append((now - target) / scale)
+    stored_steps, left = 0, ((now - target) ** 2 / scale).sum()
+    while np.abs(now - target).max() > tolerance * everything:
+        tries = [(now - target) / scale * length for length in LENGTHS]
+        found = totals(steps[stored_steps:], tries)
+        misses = ((found - target) ** 2 / scale).sum(axis=1)
+        best = misses.argmin()
+        if misses[best] > left * (1 - LEAST_PROGRESS):
+            break
+        steps.append(tries[best])
+        now, left = found[best], misses[best]
         if len(steps) - stored_steps == STEPS_AT_ONCE:
             rates = stored(rates.withColumn("_rate", rate_of(F.col("_posterior"), F.col("_rate"), steps[stored_steps:], whole)), "rates")
             stored_steps = len(steps)
-        now = totals(steps[stored_steps:])
-        before, left = left, ((now - target) ** 2 / scale).sum()
     return steps, ((now - target) / everything).tolist()
 
 

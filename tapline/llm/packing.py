@@ -15,7 +15,6 @@ from functools import lru_cache
 from itertools import chain, combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
@@ -52,11 +51,11 @@ def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
 def token_count(text: Column, vocabulary: str) -> Column:
     """Number of tokens of a text; a null text has none. vocabulary is a file that every executor has."""
 
-    def count(texts: pd.Series) -> pd.Series:
+    def count(texts: pa.Array) -> pa.Array:
         encoder = load_tokenizer(vocabulary)
-        return pd.Series([len(encoder.encode_to_numpy(text or "", allowed_special="all")) for text in texts], dtype="int64")
+        return pa.array([len(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")) for text in texts], pa.int64())
 
-    return F.pandas_udf(count, "long")(text)
+    return F.arrow_udf(count, "long")(text)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int, end_id: int) -> DataFrame:

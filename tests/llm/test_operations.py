@@ -301,9 +301,9 @@ def test_targets_out_of_reach(spark):
 
 def test_long_fits_store_their_rates(spark, monkeypatch):
     scored = spark.createDataFrame([(10, [0.5, 0.5]), (10, [0.6, 0.4]), (5, [0.45, 0.55])], "_tokens long, _posterior array<double>")
-    steps, missed = mixing.fit_rates(scored, {"a": 0.55, "b": 0.45}, ["a", "b"], tolerance=0.019)
+    steps, missed = mixing.fit_rates(scored, {"a": 0.55, "b": 0.45}, ["a", "b"], tolerance=1e-5)
     monkeypatch.setattr(mixing, "STEPS_AT_ONCE", 2)
-    again, _ = mixing.fit_rates(scored, {"a": 0.55, "b": 0.45}, ["a", "b"], tolerance=0.019)
+    again, _ = mixing.fit_rates(scored, {"a": 0.55, "b": 0.45}, ["a", "b"], tolerance=1e-5)
     assert len(steps) > 2 and np.allclose(steps, again) and max(map(abs, missed)) < 0.02
 
 
