@@ -131,11 +131,11 @@ def glass_needs(fact: DataFrame, stock_stage: DataFrame, half_life: float = 4, s
 
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_forecast(staging.conformed_sales(spark, data_dir))
+    return hourly_forecast(staging.stored_sales(spark, data_dir))
 
 
 def bar_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments(staging.conformed_sales(spark, data_dir).withColumn("slot", _slot("time")))
+    return segments(staging.stored_sales(spark, data_dir).withColumn("slot", _slot("time")))
 
 
 def glass_need_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
