@@ -42,8 +42,6 @@ NOTICES = {
 }
 FUZZY_WORDS = 12  # notices of at least so many words may be incomplete
 LEAST_SHARE = 0.7
-# Pairs of two of these words are in most English texts and don't vote.
-COMMON_WORDS = ("a", "and", "any", "as", "by", "for", "in", "is", "it", "of", "or", "the", "this", "to", "with", "you")
 SPANS = "array<struct<start: int, stop: int, size: int>>"
 
 
@@ -62,20 +60,19 @@ def _pairs(words: Column) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """The voting word pairs of all names, notices and license texts: a few thousand rows."""
+    """The word pairs of all names, notices and license texts: a few thousand rows."""
     texts = [*(PHRASES | NOTICES).items(), *((text, label) for label, text in TEXTS.items())]
     known = [(n, text, label, text in PHRASES) for n, (text, label) in enumerate(texts)]
-    pairs = F.filter("all_pairs", lambda p: ~(p["word"].isin(*COMMON_WORDS) & p["next"].isin(*COMMON_WORDS)))
     return (
         spark.createDataFrame(known, "template int, text string, label string, phrase boolean")
-        .withColumn("words", license_words(F.col("text"))).withColumn("all_pairs", _pairs(F.col("words"))).withColumn("voting", pairs)
-        .select(F.struct("template", "label", "phrase", F.size("words").alias("words"), F.size("voting").alias("pairs")).alias("license"),
-                F.explode("voting").alias("t"))
+        .withColumn("words", license_words(F.col("text"))).withColumn("pairs", _pairs(F.col("words")))
+        .select(F.struct("template", "label", "phrase", F.size("words").alias("words"), F.size("pairs").alias("pairs")).alias("license"),
+                F.explode("pairs").alias("t"))
     )
 
 
 def _copies_among(votes: list[tuple[int, int]], words: int, pairs: int) -> list[tuple[int, int, int]]:
-    """First word, end and number of pairs of each copy of a license of so many words, of which so many pairs vote.
+    """First word, end and number of pairs of each copy of a license of so many words and pairs.
 
     votes are (place in text, place in license), in order of the text, and of falling places in the license where one pair of
     words stands for several.

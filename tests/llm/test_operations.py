@@ -338,3 +338,11 @@ def test_stages_run_on_odd_documents(spark, docs, work):
         assert name == "packing" or out.columns == docs.columns
         assert out.count() > 0 and stage(spark, docs.limit(0), work).count() == 0
         docs = out
+
+
+def test_pairs_of_common_words_count_for_a_notice(spark):
+    notice = next(text for text, label in licenses.NOTICES.items() if label == "apache")
+    rows = [(1, notice), (2, notice.replace("with the license", "with x the license"))]
+    shares = {r.doc_id: r.share for r in licenses.license_spans(spark.createDataFrame(rows, "doc_id long, text string")).where(
+        "label = 'apache'").collect()}
+    assert shares[1] == 1 and shares[2] == (len(notice.split()) - 2) / (len(notice.split()) - 1)
