@@ -14,7 +14,9 @@ Two operators:
   distance. A target within distance b has a length within b of the query, so targets are
   compared only inside length bands. Bands widen for the queries that found nothing within the
   previous one, ending with a band that holds every target, so the search is exact while most
-  queries compare with few targets.
+  queries compare with few targets. Lengths and letters give a distance that two names have at least;
+  only pairs for which it is small enough are compared in full. In the last band, the distance to
+  the most promising target is the limit, so names much longer than all targets compare with few.
 """
 
 from __future__ import annotations
@@ -103,6 +105,25 @@ def one_edit_groups(names: DataFrame, name: str = "name") -> DataFrame:
     )
 
 
+def letter_bits(text: Column) -> Column:
+    """Which of 32 kinds of letters a text has (lower 32 bits) and which it has more than once (upper 32 bits)."""
+    def add(bits: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(letter), F.lit(32)))
+        more = F.when(bits.bitwiseAND(bit) != 0, F.shiftleft(bit, 32)).otherwise(bit)
+        return F.when(letter == "", bits).otherwise(bits.bitwiseOR(more))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
+
+
+def least_distance(length: Column, bits: Column, other_length: Column, other_bits: Column) -> Column:
+    """An edit distance that two texts have at least, from their lengths and letter_bits.
+
+    Each letter that only one of them has takes an insertion or a substitution, besides the deletions for the other's greater length.
+    """
+    lacking, extra = (F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in ((other_bits, bits), (bits, other_bits)))
+    return F.greatest(length - other_length + lacking, other_length - length + extra)
+
+
 def nearest_by_edit_distance(queries: DataFrame, targets: DataFrame, query: str = "query", target: str = "target",
                              key=None, bands: tuple[int, ...] = (3, 12)) -> DataFrame:
     """For each distinct query: the nearest target and the distance, ties to the smallest target.
@@ -112,9 +133,9 @@ def nearest_by_edit_distance(queries: DataFrame, targets: DataFrame, query: str
     """
     norm = key or (lambda c: c)
     q = checkpointed(queries.select(query).distinct().select(query, norm(F.col(query)).alias("_qk")).withColumn(
-        "_ql", F.length("_qk")))
+        "_ql", F.length("_qk")).withColumn("_qb", letter_bits(F.col("_qk"))))
     t = targets.select(target).distinct().select(target, norm(F.col(target)).alias("_tk")).withColumn(
-        "_tl", F.length("_tk")).checkpoint()
+        "_tl", F.length("_tk")).withColumn("_tb", letter_bits(F.col("_tk"))).checkpoint()
     stats = t.agg(F.max("_tl").alias("m"), F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return q.limit(0).select(query, F.lit(None).cast("string").alias(target), F.lit(None).cast("int").alias("distance"))
@@ -124,19 +145,34 @@ def nearest_by_edit_distance(queries: DataFrame, targets: DataFrame, query: str
     remaining = q
     for band in bands:
         band = min(band, max(longest_target, 1))
-        best = _best_within(remaining, t, query, target, band)
+        best = _best_within(remaining.withColumn("_most", F.lit(band)), t, query, target, band)
         found = best if found is None else found.unionByName(best)
         remaining = remaining.join(best.select(query), query, "left_anti").checkpoint()
     # Every target lies within the last band of every remaining query: the search is exhaustive.
     longest_query = remaining.agg(F.max("_ql")).first()[0]
     if longest_query is not None:
-        best = _best_within(remaining, t, query, target, max(longest_query, longest_target, 1))
+        best = _best_within(remaining.join(_promised(remaining, t, query), query), t, query, target, max(longest_query, longest_target, 1))
         found = found.unionByName(best)
     return found
 
 
+def _least() -> Column:
+    return least_distance(*(F.col(c) for c in ("_ql", "_qb", "_tl", "_tb")))
+
+
+def _promised(queries: DataFrame, targets: DataFrame, query: str) -> DataFrame:
+    """(query, _most): the distance to the target that may be nearest by length and letters; the nearest is no farther."""
+    # The bound and the target's checksum share a number, whose minimum is found without sorting all pairs.
+    rank = F.shiftleft(_least().cast("long"), 32) + F.crc32("_tk")
+    spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism)
+    first = spread.crossJoin(targets).groupBy(query, "_qk").agg(F.min(rank).alias("_rank"))
+    tried = first.withColumn("_sum", F.col("_rank").bitwiseAND(F.lit(0xFFFFFFFF))).join(
+        targets.select(F.crc32("_tk").alias("_sum"), "_tk"), "_sum")
+    return tried.groupBy(query).agg(F.min(F.levenshtein("_qk", "_tk")).alias("_most"))
+
+
 def _best_within(queries: DataFrame, targets: DataFrame, query: str, target: str, band: int) -> DataFrame:
-    """Nearest target of each query among those within edit distance band (queries without one are absent)."""
+    """Nearest target of each query among those within edit distance band and its own _most (queries without one are absent)."""
     width = band + 1
     t_b = targets.select("*", F.explode(F.sequence(
         F.floor((F.col("_tl") - band) / width).cast("int"),
@@ -146,7 +182,7 @@ def _best_within(queries: DataFrame, targets: DataFrame, query: str, target: str
     q_b = queries.repartition(spread_to).withColumn("_bucket", F.floor(F.col("_ql") / width).cast("int"))
     pairs = (
         q_b.join(t_b, "_bucket")
-        .where(F.abs(F.col("_ql") - F.col("_tl")) <= band)
+        .where(_least() <= F.col("_most"))
         .select(query, target, F.levenshtein("_qk", "_tk", band).alias("distance"))
         .where(F.col("distance") >= 0)
     )

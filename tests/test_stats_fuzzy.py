@@ -3,7 +3,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from tapline.operators.fuzzy import nearest_by_edit_distance, one_edit_groups
+from tapline.operators.fuzzy import least_distance, letter_bits, nearest_by_edit_distance, one_edit_groups
 from tapline.operators.sampling import sample_per_group
 from tapline.operators.stats import exact_median
 from tapline.plans.reports import heavy_hitters
@@ -95,3 +95,15 @@ def test_nearest_matches_brute_force(spark):
     for x in queries:
         best = min((levenshtein(x.lower(), y.lower()), y) for y in targets)
         assert got[x] == (best[1], best[0])
+
+
+def test_least_distance_leaves_out_most_targets_of_a_long_name(spark):
+    rng = random.Random(5)
+    targets = ["".join(rng.choice("abcdefghijklmnop é") for _ in range(rng.randrange(15))) for _ in range(60)] + ["x" * 20]
+    note = "iron nog - note: " + "ice extra " * 20  # made up, like a remark typed into the drink's field
+    names = ["", "a", "aab", "iron nog", note]
+    rows = spark.createDataFrame([(a, b) for a in names for b in targets], "a string, b string").select("a", "b", least_distance(
+        F.length("a"), letter_bits(F.col("a")), F.length("b"), letter_bits(F.col("b"))).alias("least")).collect()
+    assert all(r.least <= levenshtein(r.a, r.b) for r in rows)
+    nearest = min(levenshtein(note, b) for b in targets)
+    assert sum(r.least <= nearest for r in rows if r.a == note) < len(set(targets)) / 4
