@@ -35,3 +35,14 @@ def test_sales_and_reasons(spark):
 def test_unreadable_body_rejected_whole(spark):
     rejects = pos.body_rejects(frame(spark)).collect()
     assert [(r.batch_id, r.location) for r in rejects] == [(3, "Iron Rook")]
+
+
+def test_sale_times_are_matched_once_and_cut_at_fixed_places(spark):
+    at = dt.datetime(2024, 1, 1)
+    body = '{"location": "a bar", "sales": [{"sold_at": "2024-02-29T10:20:30Z", "drink": "gin fizz", "amount": 5}]}'  # made up
+    rows = [(1, "a bar", at, at, body), (2, "a bar", at, at, '{"sales": {}}'), (3, "a bar", at, at, '{"sales": null}')]
+    batches = spark.createDataFrame(rows, "batch_id long, bar string, sent_at timestamp_ntz, received_at timestamp_ntz, body string")
+    records = pos.sale_records(batches)
+    assert [(r.time, r.drink, r.amount) for r in records.collect()] == [(dt.datetime(2024, 2, 29, 10, 20, 30), "Gin Fizz", 5.0)]
+    assert "regexp_extract(" not in records._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.batch_id for r in pos.body_rejects(batches).collect()) == [2, 3]
