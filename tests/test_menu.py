@@ -1,7 +1,7 @@
 import datetime as dt
 import json
 
-from tapline.plans import staging
+from tapline.plans import reports, staging
 from tapline.sources import menu
 
 T0 = dt.datetime(2023, 1, 2, 4, 0)
@@ -87,3 +87,15 @@ def test_live_fetch_then_stage(spark, work):
     assert stored.count() == 3
     menu_rows = sorted(tuple(r) for r in staging.menu_stage_of(stored).collect())
     assert menu_rows == [("A&B", "Fizz Of A%26B"), ("Tall Cup", "Fizz Of Tall+Cup")]
+
+
+def test_rounds_are_stored_as_several_reads_follow(spark):
+    r = responses(spark, [
+        ("list_glasses", None, 200, glass_list(["jar"])),
+        ("drinks_by_glass", "jar", 200, drinks(["old fizz"])),
+        ("drinks_by_glass", "jar", 200, drinks(["gin fizz", "GIN FIZZ"])),
+    ])
+    glasses, pairs = reports.round_menus(r)
+    assert all("fetched_at" not in df._jdf.queryExecution().optimizedPlan().toString() for df in (glasses, pairs))
+    assert [tuple(x) for x in glasses.collect()] == [(T0, 1, "Jar")]
+    assert [tuple(x) for x in pairs.collect()] == [(T0, 1, "Jar", "Gin Fizz")]
